@@ -72,21 +72,6 @@ def rain_elasticity_by_fleet(daily_by_fleet: DataFrame, weather: DataFrame) -> D
 MODEL_TERMS = ["intercept", "precipitation"] + [f"dow_{d}" for d in range(1, 7)]
 
 
-def _solve_normal_equations(batches):
-    """Solve X'X b = X'y from one row of sums; no rows when b is not unique."""
-    k = len(MODEL_TERMS)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            xtx = np.array([[getattr(row, f"xx_{min(i, j)}_{max(i, j)}") for j in range(k)]
-                            for i in range(k)], dtype=float)
-            xty = np.array([getattr(row, f"xy_{i}") for i in range(k)], dtype=float)
-            n = row.n
-            if n is None or n < k or np.linalg.matrix_rank(xtx) < k:
-                continue
-            beta = np.linalg.solve(xtx, xty)
-            yield pd.DataFrame({"term": MODEL_TERMS, "coefficient": beta})
-
-
 def rain_demand_model(matched: DataFrame) -> DataFrame:
     """Least squares of daily trips on precipitation and weekday dummies.
 
@@ -101,7 +86,20 @@ def rain_demand_model(matched: DataFrame) -> DataFrame:
     y = F.col("trip_count").cast("double")
     rows = matched.where(F.col("precipitation").isNotNull() & F.col("trip_count").isNotNull())
     k = len(feats)
+    terms = list(MODEL_TERMS)
+
+    # Defined here so it travels to the Python workers by value.
+    def solve(batches):
+        for pdf in batches:
+            for row in pdf.to_dict("records"):
+                xtx = np.array([[row[f"xx_{min(i, j)}_{max(i, j)}"] for j in range(k)]
+                                for i in range(k)], dtype=float)
+                xty = np.array([row[f"xy_{i}"] for i in range(k)], dtype=float)
+                if row["n"] < k or np.linalg.matrix_rank(xtx) < k:
+                    continue
+                yield pd.DataFrame({"term": terms, "coefficient": np.linalg.solve(xtx, xty)})
+
     sums = [F.count(F.lit(1)).alias("n")]
     sums += [F.sum(feats[i] * feats[j]).alias(f"xx_{i}_{j}") for i in range(k) for j in range(i, k)]
     sums += [F.sum(feats[i] * y).alias(f"xy_{i}") for i in range(k)]
-    return rows.agg(*sums).mapInPandas(_solve_normal_equations, "term string, coefficient double")
+    return rows.agg(*sums).mapInPandas(solve, "term string, coefficient double")
