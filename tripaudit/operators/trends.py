@@ -11,20 +11,22 @@ from tripaudit.functions.money import implied_tip_ratio, percent
 from tripaudit.functions.timecols import in_months, weekday_sunday0
 from tripaudit.operators.fraud import clean
 
-_PICKUP = F.col("pickup_time")
+
+def _pickup():
+    return F.col("pickup_time")
 
 
 def period_trips(processed: DataFrame, years: Sequence[int] = (2024, 2025),
                  months: tuple[int, int] = (1, 3)) -> DataFrame:
     """Clean trips picked up in months ``months[0]..months[1]`` of ``years``."""
-    return clean(processed).where(in_months(_PICKUP, years, months[0], months[1]))
+    return clean(processed).where(in_months(_pickup(), years, months[0], months[1]))
 
 
 def volume_by_month(trips: DataFrame) -> DataFrame:
     """Trips per pickup year, pickup month and fleet."""
     return (trips
-            .groupBy(F.year(_PICKUP).cast("bigint").alias("year"),
-                     F.month(_PICKUP).cast("bigint").alias("month"),
+            .groupBy(F.year(_pickup()).cast("bigint").alias("year"),
+                     F.month(_pickup()).cast("bigint").alias("month"),
                      "taxi_type")
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
@@ -57,8 +59,8 @@ def compare_years(volume: DataFrame, years: tuple[int, int] = (2024, 2025),
 def velocity_heatmap(trips: DataFrame) -> DataFrame:
     """Plain mean of per-trip speeds by weekday (Sunday 0) and hour of pickup."""
     return (trips
-            .groupBy(weekday_sunday0(_PICKUP).alias("dow"),
-                     F.hour(_PICKUP).cast("bigint").alias("hour"))
+            .groupBy(weekday_sunday0(_pickup()).alias("dow"),
+                     F.hour(_pickup()).cast("bigint").alias("hour"))
             .agg(F.avg("speed_mph").alias("avg_speed")))
 
 
@@ -84,13 +86,13 @@ def _tip_aggs():
 
 def tip_stats(tips: DataFrame) -> DataFrame:
     """Monthly means; years merge into their calendar month."""
-    return tips.groupBy(F.month(_PICKUP).cast("bigint").alias("month")).agg(*_tip_aggs())
+    return tips.groupBy(F.month(_pickup()).cast("bigint").alias("month")).agg(*_tip_aggs())
 
 
 def tip_stats_by_year(tips: DataFrame) -> DataFrame:
     """Means and trip counts per pickup year, month and fleet."""
     return (tips
-            .groupBy(F.year(_PICKUP).cast("bigint").alias("year"),
-                     F.month(_PICKUP).cast("bigint").alias("month"),
+            .groupBy(F.year(_pickup()).cast("bigint").alias("year"),
+                     F.month(_pickup()).cast("bigint").alias("month"),
                      "taxi_type")
             .agg(F.count(F.lit(1)).alias("trips"), *_tip_aggs()))

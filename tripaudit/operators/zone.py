@@ -15,7 +15,9 @@ from tripaudit.functions.money import percent
 from tripaudit.operators.fraud import clean
 from tripaudit.params import ZONE_IDS
 
-_SURCHARGE = F.col("congestion_surcharge")
+
+def _surcharge() -> Column:
+    return F.col("congestion_surcharge")
 
 
 def touches(ids: Sequence[int]) -> Column:
@@ -31,12 +33,12 @@ def zone_trips(processed: DataFrame, zone_ids: Sequence[int] = ZONE_IDS) -> Data
 
 def unpaid(zone: DataFrame) -> DataFrame:
     """Zone trips charged no positive surcharge (NULL excluded)."""
-    return zone.where(_SURCHARGE <= 0)
+    return zone.where(_surcharge() <= 0)
 
 
 def _paid_counts() -> list[Column]:
     return [F.count(F.lit(1)).alias("total_zone_trips"),
-            F.count(F.when(_SURCHARGE > 0, 1)).alias("compliant_trips")]
+            F.count(F.when(_surcharge() > 0, 1)).alias("compliant_trips")]
 
 
 def leakage_stats(zone: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def leakage_stats(zone: DataFrame) -> DataFrame:
     With no zone trips the row is (0, NULL, NULL).
     """
     total = F.count(F.lit(1))
-    compliant = F.sum(F.when(_SURCHARGE > 0, 1).otherwise(0)).cast("bigint")
+    compliant = F.sum(F.when(_surcharge() > 0, 1).otherwise(0)).cast("bigint")
     return zone.agg(total.alias("total_zone_trips"),
                     compliant.alias("compliant_trips"),
                     percent(compliant, total).alias("compliance_rate"))
@@ -63,9 +65,9 @@ def top_missing_locations(missing: DataFrame, k: int = 3) -> DataFrame:
 
 def compliance_by(zone: DataFrame, keys: Sequence[str], with_null_count: bool) -> DataFrame:
     """Paid, unpaid and (optionally) NULL-surcharge counts per group."""
-    aggs = _paid_counts() + [F.count(F.when(_SURCHARGE <= 0, 1)).alias("unpaid_trips")]
+    aggs = _paid_counts() + [F.count(F.when(_surcharge() <= 0, 1)).alias("unpaid_trips")]
     if with_null_count:
-        aggs.append(F.count(F.when(_SURCHARGE.isNull(), 1)).alias("null_surcharge_trips"))
+        aggs.append(F.count(F.when(_surcharge().isNull(), 1)).alias("null_surcharge_trips"))
     return (zone.groupBy(*keys).agg(*aggs)
             .withColumn("compliance_rate",
                         percent(F.col("compliant_trips"), F.col("total_zone_trips"))))
