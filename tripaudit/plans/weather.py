@@ -9,6 +9,8 @@ from tripaudit.operators.fraud import clean
 from tripaudit.params import DEFAULT, AuditParams
 from tripaudit.plans.common import processed_target
 from tripaudit.plans.trips_sql import TARGET_PROCESSED_CTES
+from tripaudit.session import work_dir
+from tripaudit.sources import outputs as out
 from tripaudit.sources import weather as src
 
 
@@ -46,8 +48,14 @@ FLATTEN_WEATHER_SQL = (f"WITH {_FLAT_CTE} SELECT payload_id, pos, latitude, long
 
 
 def bad_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Payloads that give no daily rows, with the reason."""
-    return src.bad_weather_payloads(src.read_payloads(spark, root))
+    """Quarantine payloads that give no daily rows, with the reason.
+
+    They are stored in their own table (replacing an earlier one), so gaps in
+    the daily series can be explained and the months refetched.
+    """
+    path = work_dir(spark, root, "weather", "bad_payloads")
+    out.save_table(src.bad_weather_payloads(src.read_payloads(spark, root)), path)
+    return spark.read.parquet(path)
 
 
 BAD_WEATHER_PAYLOADS_SQL = (f"WITH {_PAYLOAD_CHECK_CTE} SELECT payload_id, latitude, longitude, "
@@ -60,8 +68,13 @@ def station_weather(spark: SparkSession, root: str, params: AuditParams = DEFAUL
 
 
 def daily_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Daily precipitation at the city-centre station for the target year."""
-    return station_weather(spark, root)
+    """Daily precipitation at the city-centre station for the target year.
+
+    Stored as the daily weather table (replacing an earlier one) and read back.
+    """
+    path = work_dir(spark, root, "weather", f"weather_{DEFAULT.target_year}.parquet")
+    out.write_small(station_weather(spark, root), path)
+    return spark.read.parquet(path)
 
 
 _DAILY_WEATHER_CTE = f"""{_FLAT_CTE},
