@@ -101,6 +101,7 @@ def _payloads(spark, bodies):
 
 
 def test_weather_payload_cases(spark):
+    # Answers made up for the test, including deliberately broken ones.
     bodies = [
         '{"daily":{"time":["2025-01-01","2025-01-02"],"precipitation_sum":[1.5,null]}}',
         '{"daily":{"time":["2025-01-01","2025-01-02"],"precipitation_sum":[1.5]}}',
@@ -117,6 +118,7 @@ def test_weather_payload_cases(spark):
 
 
 def test_daily_weather_latest_fetch_wins_even_when_null(spark):
+    # Two answers for the same day, made up for the test.
     bodies = ['{"daily":{"time":["2025-01-01"],"precipitation_sum":[3.0]}}',
               '{"daily":{"time":["2025-01-01"],"precipitation_sum":[null]}}']
     got = demand.daily_weather(_payloads(spark, bodies), 40.7831, -73.9712, 2025).collect()

@@ -7,6 +7,7 @@ import pytest
 from tripaudit.operators import border, demand, fraud, trends, zone
 from tripaudit.schemas import TRIP
 
+# Trips made up for the test.
 # id, fleet, pickup, seconds to drop-off (None: no drop-off), pickup loc,
 # drop-off loc, miles, fare, total, surcharge, expected speed, expected reason
 GOLDEN = [
@@ -27,6 +28,7 @@ GOLDEN = [
     (15, "yellow", "2025-03-09 01:50:00", 4800, 48, 50, 8.0, 40.0, 50.5, 2.5, 6.0, None),
 ]
 
+# Daily precipitation made up for the test.
 WEATHER = [(date(2025, 1, 5), 4.0), (date(2025, 1, 6), 0.0), (date(2025, 1, 7), 9.0),
            (date(2025, 2, 3), 6.0), (date(2025, 2, 4), 2.0), (date(2025, 3, 9), None)]
 
@@ -145,6 +147,7 @@ def test_score_is_null_when_undefined(spark, processed):
 
 def test_rain_demand_model_matches_least_squares(spark):
     import numpy as np
+    # Synthetic daily demand made up for the test.
     rng = np.random.default_rng(7)
     days = [date(2025, 1, 1) + timedelta(days=i) for i in range(60)]
     rain = rng.gamma(1.0, 3.0, size=60).round(1)

@@ -58,13 +58,15 @@ def test_impute_month_bounds(spark, sf01):
 
 
 def _trip(month: str, fleet="yellow"):
+    """A trip made up for the test, published in ``month``."""
     ts = datetime.fromisoformat(f"{month}-15 10:00:00")
     return (ts, ts, 1, 2, 1.0, 5.0, 6.0, 0.0, 1, fleet, month)
 
 
 def test_impute_month_guards(spark):
     both = [_trip("2023-12"), _trip("2024-12")]
-    assert impute.impute_month(spark.createDataFrame(both, TRIP)).count() >= 0
+    many = spark.createDataFrame(both * 200, TRIP)
+    assert _within(impute.impute_month(many).count(), 0.5, 400)
     with_target = spark.createDataFrame(both + [_trip("2025-12")], TRIP)
     assert impute.impute_month(with_target).count() == 0
     one_donor = spark.createDataFrame([_trip("2024-12")] * 50, TRIP)
