@@ -81,3 +81,19 @@ def compliance_by_month(zone: DataFrame) -> DataFrame:
 def compliance_by_vendor(zone: DataFrame) -> DataFrame:
     """Compliance per fleet and meter vendor; NULL vendor is its own group."""
     return compliance_by(zone, ["taxi_type", "vendor_id"], with_null_count=False)
+
+
+def toll_compliance(zone: DataFrame, fee: str = "cbd_congestion_fee") -> DataFrame:
+    """Zone toll charged per published month and fleet.
+
+    Counts zone trips with a positive toll, with 0 or less, and without the
+    field at all (files published before the toll carry none), and the
+    charged share in percent.
+    """
+    toll = F.col(fee)
+    return (zone.groupBy("source_month", "taxi_type")
+            .agg(F.count(F.lit(1)).alias("total_zone_trips"),
+                 F.count(F.when(toll > 0, 1)).alias("toll_charged"),
+                 F.count(F.when(toll <= 0, 1)).alias("toll_not_charged"),
+                 F.count(F.when(toll.isNull(), 1)).alias("toll_missing"))
+            .withColumn("toll_rate", percent(F.col("toll_charged"), F.col("total_zone_trips"))))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripaudit.operators import border as border_ops
 from tripaudit.operators import zone as ops
 from tripaudit.params import DEFAULT
-from tripaudit.plans.common import processed_all, processed_target
-from tripaudit.plans.trips_sql import ALL_PROCESSED_CTES, TARGET_PROCESSED_CTES, ZONE_CTE
+from tripaudit.plans.common import process, processed_all, processed_target
+from tripaudit.sources.trips import scan_trips
+from tripaudit.plans.trips_sql import (ALL_PROCESSED_CTES, TARGET_PROCESSED_CTES, ZONE_CTE,
+                                       ZONE_LIST_SQL)
 
 _TARGET_ZONE = f"WITH {TARGET_PROCESSED_CTES}, {ZONE_CTE}"
 
@@ -127,3 +129,38 @@ BORDER_YEARS_SIDE_BY_SIDE_SQL = (
     f"CAST(count(b.dropoff_loc) FILTER (WHERE year(b.pickup_time) = 2025) AS BIGINT) AS trips_2025 "
     f"FROM (SELECT unnest([142, 143, 238, 239])::BIGINT AS dropoff_loc) ids "
     f"LEFT JOIN border b ON b.dropoff_loc = ids.dropoff_loc GROUP BY ids.dropoff_loc")
+
+
+def zone_toll_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Share of clean target-year zone trips charged the zone toll, by month and fleet.
+
+    The toll is its own landed column (``cbd_congestion_fee``), separate from
+    the older congestion surcharge the other compliance queries read.
+    """
+    trips = scan_trips(spark, root, years=[DEFAULT.target_year], extra=("cbd_congestion_fee",))
+    return ops.toll_compliance(ops.zone_trips(process(trips), DEFAULT.zone_ids))
+
+
+ZONE_TOLL_COMPLIANCE_SQL = (
+    "WITH fees AS ("
+    "SELECT 'yellow' AS taxi_type, tpep_pickup_datetime AS pickup_time, "
+    "tpep_dropoff_datetime AS dropoff_time, trip_distance, fare_amount AS fare, "
+    "CAST(PULocationID AS BIGINT) AS pickup_loc, CAST(DOLocationID AS BIGINT) AS dropoff_loc, "
+    "cbd_congestion_fee, regexp_extract(source_file, '(\\d{4}-\\d{2})\\.parquet$', 1) AS source_month "
+    "FROM yellow_trips UNION ALL "
+    "SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, trip_distance, fare_amount, "
+    "CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT), cbd_congestion_fee, "
+    "regexp_extract(source_file, '(\\d{4}-\\d{2})\\.parquet$', 1) FROM green_trips), "
+    "m AS (SELECT *, CAST(epoch_us(dropoff_time) - epoch_us(pickup_time) AS DOUBLE) / 1e6 AS s "
+    "FROM fees WHERE source_month LIKE '2025-%'), "
+    "c AS (SELECT * FROM m WHERE NOT coalesce("
+    "(CASE WHEN s = 0 THEN CASE WHEN trip_distance IS NOT NULL THEN 0.0 END "
+    "ELSE trip_distance / (s / 3600.0) END) > 65 "
+    "OR s / 60.0 < 1 OR (trip_distance = 0 AND fare > 0) OR fare > 1000, false) "
+    f"AND (pickup_loc IN ({ZONE_LIST_SQL}) OR dropoff_loc IN ({ZONE_LIST_SQL}))) "
+    "SELECT source_month, taxi_type, CAST(count(*) AS BIGINT) AS total_zone_trips, "
+    "CAST(count(*) FILTER (WHERE cbd_congestion_fee > 0) AS BIGINT) AS toll_charged, "
+    "CAST(count(*) FILTER (WHERE cbd_congestion_fee <= 0) AS BIGINT) AS toll_not_charged, "
+    "CAST(count(*) FILTER (WHERE cbd_congestion_fee IS NULL) AS BIGINT) AS toll_missing, "
+    "CAST(count(*) FILTER (WHERE cbd_congestion_fee > 0) AS DOUBLE) * 100.0 / count(*) AS toll_rate "
+    "FROM c GROUP BY ALL")

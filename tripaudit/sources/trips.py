@@ -73,12 +73,13 @@ def read_fleet(spark: SparkSession, root: str, fleet: str,
     return raw
 
 
-def normalize(raw: DataFrame, fleet: str, mapping: dict[str, str] | None = None) -> DataFrame:
+def normalize(raw: DataFrame, fleet: str, mapping: dict[str, str] | None = None,
+              extra: Sequence[str] = ()) -> DataFrame:
     """Rename a fleet's landed columns to the common trip shape.
 
     Values pass unchanged apart from widening to the common types; the fleet
     becomes the literal ``taxi_type`` and the file name's month
-    ``source_month``.
+    ``source_month``. ``extra`` landed columns are carried after them.
     """
     mapping = mapping or COLUMN_MAPS[fleet]
     by_target = {v: k for k, v in mapping.items()}
@@ -90,6 +91,7 @@ def normalize(raw: DataFrame, fleet: str, mapping: dict[str, str] | None = None)
             cols.append(month_of_file(F.col("source_file")).alias("source_month"))
         else:
             cols.append(F.col(by_target[field.name]).cast(field.dataType).alias(field.name))
+    cols += [F.col(c) for c in extra]
     if "_row_key" in raw.columns:
         cols.append(F.col("_row_key"))
     return raw.select(*cols)
@@ -102,13 +104,13 @@ def union_fleets(frames: Sequence[DataFrame]) -> DataFrame:
 
 def scan_trips(spark: SparkSession, root: str, years: Iterable[int] | None = None,
                fleets: Sequence[str] = ("yellow", "green"),
-               with_row_key: bool = False) -> DataFrame:
-    """Both fleets' trips in the common shape.
+               with_row_key: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """Both fleets' trips in the common shape (plus ``extra`` landed columns).
 
     ``years=None`` reads every file; otherwise only files naming a month of
     those years. An absent fleet contributes no rows.
     """
     years = None if years is None else list(years)
     return union_fleets([
-        normalize(read_fleet(spark, root, f, years, with_row_key), f) for f in fleets
+        normalize(read_fleet(spark, root, f, years, with_row_key), f, extra=extra) for f in fleets
     ])
