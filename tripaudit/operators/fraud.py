@@ -17,7 +17,6 @@ from tripaudit.functions.money import percent
 from tripaudit.functions.timecols import elapsed_seconds
 from tripaudit.params import (DEFAULT, HIGH_FARE, IMPOSSIBLE_SPEED, SHORT_DURATION,
                               STATIONARY_RIDE, AuditParams)
-from tripaudit.schemas import METRICS
 
 Rule = tuple[str, Column]
 
@@ -102,7 +101,3 @@ def rate_by_vendor(processed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.count(F.when(F.col("is_fraud") == 1, 1)).alias("flagged"))
             .withColumn("flagged_pct", percent(F.col("flagged"), F.col("trips"))))
-
-
-def metric_columns() -> list[str]:
-    return METRICS.fieldNames()

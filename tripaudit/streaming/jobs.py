@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +42,27 @@ def trip_stream(spark: SparkSession, root: str, params: AuditParams = DEFAULT,
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         raw = _stream_table(reader, spark, table_path(root, TRIP_TABLES[fleet]))
-        frames.append(normalize(raw, fleet))
+        if raw is not None:
+            frames.append(normalize(raw, fleet))
+    if not frames:
+        raise ValueError(f"no trip table under {root}")
     trips = reduce(lambda a, b: a.unionByName(b), frames)
     return fraud_ops.classify(fraud_ops.with_metrics(trips), fraud_ops.fraud_rules(params))
 
 
-def _stream_table(reader, spark: SparkSession, path: str) -> DataFrame:
+def _stream_table(reader, spark: SparkSession, path: str) -> DataFrame | None:
     """Stream a table stored as a folder of files, or as one file.
 
     A file stream watches a folder; a table that is a single file is watched
-    through its parent folder, filtered to that file's name.
+    through its parent folder, filtered to that file's name. An absent table
+    gives None (that fleet has not landed anything).
     """
-    files = spark.read.parquet(path).inputFiles()
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in (exc.getCondition() or ""):
+            return None
+        raise
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
