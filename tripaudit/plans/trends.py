@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripaudit.operators import trends as ops
 from tripaudit.operators.fraud import clean
 from tripaudit.operators.zone import touches
+from tripaudit.operators.zone import zone_trips as zone_of
 from tripaudit.params import DEFAULT
 from tripaudit.plans.common import processed_all, processed_target
 from tripaudit.plans.trips_sql import (ALL_PROCESSED_CTES, TARGET_PROCESSED_CTES, ZONE_CTE,
@@ -97,8 +98,7 @@ VELOCITY_MATRIX_SQL = (
 
 def zone_velocity_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Mean speed by weekday and hour over zone trips."""
-    from tripaudit.operators.zone import zone_trips as zone_op
-    return ops.velocity_heatmap(zone_op(processed_target(spark, root), DEFAULT.zone_ids))
+    return ops.velocity_heatmap(zone_of(processed_target(spark, root), DEFAULT.zone_ids))
 
 
 ZONE_VELOCITY_HEATMAP_SQL = f"WITH {TARGET_PROCESSED_CTES}, {ZONE_CTE} {_HEATMAP_SELECT} FROM zone GROUP BY ALL"
