@@ -64,16 +64,16 @@ def fit_ratio(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id",
     return [round(math.log(t / c) + scale, 5) for t, c in zip(target, corpus)]
 
 
-def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add word, symbol and repetition counts; a null text counts as empty.
+def text_statistics(texts: DataFrame) -> DataFrame:
+    """Add word, symbol and repetition counts to ``text``; a null text counts as empty.
 
     ``n_repeat_words`` counts the words covered by three-word windows that
     occur more than once, each word once. All steps are linear in the text's
     length but for a sort of its windows.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    body = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.translate(x, _BLANK, "") != "")
-    out = docs.withColumns({"words": words(body), "lines": lines})
+    out = texts.withColumns({"words": words(body), "lines": lines})
     window = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1),
                                                           F.get("words", i + 2)))
     out = out.withColumn("windows", F.slice(window, 1, F.greatest(F.size("words") - 2, F.lit(0))))
@@ -91,28 +91,35 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_words": F.size("words").cast("long"), "word_chars": without[0].cast("long"),
         "n_symbols": (F.length(body) - without[1]).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": F.coalesce(total, F.lit(0)).cast("long"),
-    }).drop("lines", "windows", "ordered", "places")
+        "n_repeat_words": F.coalesce(total, F.lit(0)).cast("long")})
+
+
+VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+           "score", "kept")
 
 
 def judge(docs: DataFrame, ratio: list[float], text: str = "text") -> DataFrame:
-    """Statistics, score and verdict for every document.
+    """Add statistics, score and verdict to every document, in the columns of ``VERDICT``.
 
     Documents with too few or too often repeated words fail at once; the others
-    are kept if their mean log-ratio reaches ``LEAST_RATIO``.
+    are kept if their mean log-ratio reaches ``LEAST_RATIO``. A null or empty
+    text has no score and is not kept. Columns that bear these names already
+    are replaced.
     """
     table = F.from_json(F.lit(json.dumps(ratio)), "array<double>")  # folded into one constant
     score = F.aggregate(ngram_buckets(F.col("words")), F.lit(0.0),
                         lambda total, b: total + F.get(table, b)) / (2 * F.size("words"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return text_statistics(docs, text).withColumns({
-        "base_failed": failed, "score": F.when(F.col("n_words") > 0, score)}) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_RATIO)).drop("words")
+    # The row travels as one column, so that no name of its own can clash with a step's.
+    out = text_statistics(docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))) \
+        .withColumns({"base_failed": failed, "score": F.when(F.col("n_words") > 0, score)}) \
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_RATIO))
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in VERDICT]
+    return out.select(*own, *VERDICT)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Verdict on every document, with the target taken from those labelled good."""
     docs = docs.select("doc_id", "text")
-    ratio = fit_ratio(docs, labels.where("quality = 1").select("doc_id"))
-    return judge(docs, ratio).drop("text")
+    return judge(docs, fit_ratio(docs, labels.where("quality = 1"))).drop("text")
