@@ -36,14 +36,69 @@ _WORD = re.compile(r"[^\W\d_]+")
 _NONE, _UNKNOWN = 0, 1
 
 
+class Pieces:
+    """Finds all substrings of many words in the vocabulary at once, by their hashes.
+
+    The vocabulary is an open-addressing table of 64-bit hashes. Piece 0 stands
+    for none, 1 for a letter that the vocabulary lacks.
+    """
+
+    STEP, SLOTS = np.uint64(0x5851F42D4C957F2D), 1 << 18
+
+    def __init__(self, path: str):
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        strings = {model.id_to_piece(i) for i in range(model.get_piece_size())}
+        kept = sorted(s for s in strings if len(s) <= LONGEST_PIECE
+                      and (s == "▁" or _WORD.fullmatch(s.removeprefix("▁"))))
+        self.size = len(kept) + 2
+        self.keys, self.ids = np.zeros(self.SLOTS, np.uint64), np.zeros(self.SLOTS, np.int32)
+        for i, piece in enumerate(kept, 2):
+            key = self._hashes(np.array([[*map(ord, piece)]], np.uint64), len(piece))[-1][0, 0]
+            slot = int(key >> np.uint64(46))
+            while self.ids[slot]:
+                slot = (slot + 1) % self.SLOTS
+            self.keys[slot], self.ids[slot] = key, i
+
+    def _hashes(self, letters: np.ndarray, longest: int) -> list[np.ndarray]:
+        """Hashes of the substrings of each length, by row and start."""
+        total, out = np.zeros_like(letters), []
+        for k in range(1, longest + 1):
+            total = (total[:, :letters.shape[1] - k + 1] + letters[:, k - 1:]) * self.STEP
+            out.append((total ^ (total >> np.uint64(32))) * self.STEP)
+        return out
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys >> np.uint64(46)).astype(np.int64)
+        found = np.where(self.keys[slots] == keys, self.ids[slots], _NONE)
+        rest = np.nonzero((found == _NONE) & (self.ids[slots] != _NONE))
+        while len(rest[0]):  # the slot holds another piece: look at the next one
+            slots[rest] = (slots[rest] + 1) % self.SLOTS
+            here = slots[rest]
+            hit = self.keys[here] == keys[rest]
+            found[rest] = np.where(hit, self.ids[here], _NONE)
+            more = ~hit & (self.ids[here] != _NONE)
+            rest = tuple(r[more] for r in rest)
+        return found
+
+    def lattices(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For words of each length: their positions, and the piece at each start and length."""
+        by_length = defaultdict(list)
+        for at, word in enumerate(words):
+            by_length[len(word)].append(at)
+        for n, ats in by_length.items():
+            text = "".join(map(words.__getitem__, ats)).encode("utf-32-le", "surrogatepass")
+            letters = np.frombuffer(text, "<u4").reshape(-1, n).astype(np.uint64)
+            grid = np.zeros((len(ats), n, min(LONGEST_PIECE, n)), np.int32)
+            for k, keys in enumerate(self._hashes(letters, grid.shape[2])):
+                grid[:, :n - k, k] = self._find(keys)
+            grid[:, :, 0] = np.maximum(grid[:, :, 0], _UNKNOWN)
+            yield np.array(ats), grid
+
+
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> dict[str, int]:
-    """Vocabulary strings of letters, a word's first marked; 0 is no piece, 1 an unknown letter."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    strings = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    kept = sorted({s for s in strings if len(s) <= LONGEST_PIECE
-                   and (s == "▁" or _WORD.fullmatch(s.removeprefix("▁")))})
-    return {s: i for i, s in enumerate(kept, 2)}
+def _pieces(path: str) -> Pieces:
+    """One table for each worker and vocabulary."""
+    return Pieces(path)
 
 
 def words_of(text: str) -> list[str]:
@@ -52,22 +107,6 @@ def words_of(text: str) -> list[str]:
             for word in ["▁" + w] for i in range(0, len(word), LONGEST_WORD)]
 
 
-def _lattices(words: list[str], pieces: dict[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words of each length: their positions, and the piece at each start and length."""
-    by_length = defaultdict(list)
-    for at, word in enumerate(words):
-        by_length[len(word)].append(at)
-    get = pieces.get
-    for n, ats in by_length.items():
-        ids = [[get(w[i:i + k], _NONE) if k > 1 else get(w[i], _UNKNOWN)
-                for i in range(n) for k in range(1, min(LONGEST_PIECE, n) + 1)]
-               for w in map(words.__getitem__, ats)]
-        grid = np.array(ids, np.int32).reshape(len(ats), n, -1)
-        for k in range(2, grid.shape[2] + 1):  # slices that the word's end cut short
-            grid[:, n - k + 1:, k - 1] = _NONE
-        yield np.array(ats), grid
-
-
 def _forward(grid: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
     """Summed probability of all segmentations of each prefix, per language."""
     n, longest = grid.shape[1:]
@@ -78,21 +117,21 @@ def _forward(grid: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
     return sums
 
 
-def log_likelihoods(words: list[str], pieces: dict[str, int], table: np.ndarray) -> np.ndarray:
+def log_likelihoods(words: list[str], pieces: Pieces, table: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language."""
     out = np.zeros((len(words), table.shape[1]))
-    for ats, grid in _lattices(words, pieces):
+    for ats, grid in pieces.lattices(words):
         out[ats] = np.log(np.maximum(_forward(grid, table)[-1], 1e-300))
     return out
 
 
-def fit_pieces(texts: Iterator[str], pieces: dict[str, int], rounds: int = 3) -> np.ndarray:
+def fit_pieces(texts: Iterator[str], pieces: Pieces, rounds: int = 3) -> np.ndarray:
     """Piece probabilities of one language by expectation maximisation."""
     counts = Counter(w for t in texts for w in words_of(t))
     words, weight = list(counts), np.array(list(counts.values()), float)
-    size = len(pieces) + 2
+    size = pieces.size
     table = np.full((size, 1), 1 / size)
-    lattices = list(_lattices(words, pieces))
+    lattices = list(pieces.lattices(words))
     for _ in range(rounds):
         table[_NONE] = 0
         expected = np.full(size, 0.01)
@@ -198,8 +237,8 @@ def predict(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text",
         scorer = Scorer(model, tokenizer_file(PIECE_VOCABULARY, folder)) if model else None
         for batch in batches:
             at = batch.schema.get_field_index(text)
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
                 texts = [t or "" for t in part.column(at).to_pylist()]
                 found = scorer(texts) if scorer else [(UNDETERMINED, 0.0)] * len(texts)
                 langs, scores = zip(*found)

@@ -31,12 +31,14 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != "")
 
 
+def _bucket(*words: Column) -> Column:
+    return F.pmod(F.xxhash64(*words), F.lit(BUCKETS)).cast("int")
+
+
 def ngram_buckets(words: Column) -> Column:
     """Buckets of a text's words and word pairs."""
-    single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(words, lambda w, i: F.pmod(
-        F.xxhash64(w, F.get(words, i + 1)), F.lit(BUCKETS)).cast("int"))
-    return F.concat(single, pairs)
+    return F.concat(F.transform(words, lambda w: _bucket(w)),
+                    F.transform(words, lambda w, i: _bucket(w, F.get(words, i + 1))))
 
 
 def fit_ratio(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id",
@@ -107,8 +109,9 @@ def judge(docs: DataFrame, ratio: list[float], text: str = "text") -> DataFrame:
     are replaced.
     """
     table = F.from_json(F.lit(json.dumps(ratio)), "array<double>")  # folded into one constant
-    score = F.aggregate(ngram_buckets(F.col("words")), F.lit(0.0),
-                        lambda total, b: total + F.get(table, b)) / (2 * F.size("words"))
+    ratios = F.transform("words", lambda w, i: F.get(table, _bucket(w)) + F.get(
+        table, _bucket(w, F.get("words", i + 1))))
+    score = F.aggregate(ratios, F.lit(0.0), lambda a, b: a + b) / (2 * F.size("words"))
     failed = (F.col("n_words") < FEWEST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     # The row travels as one column, so that no name of its own can clash with a step's.
