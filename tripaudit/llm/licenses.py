@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripaudit.llm.columns import let
+
 #: Identifier and pattern of each normalised sentence: lower case, words joined by single spaces.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of "
@@ -111,19 +113,25 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     likely = F.filter(sentences(F.col(text)), lambda s: s.rlike(CUES))
     found = F.filter(F.transform(likely, _identify), lambda s: s.isNotNull())
     none = F.array().cast("array<string>")
+    rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f" {'  '.join(run)} ").alias("run"))
+                      for name, run in RULES))
+
+    def apply(state: Column, rule: Column) -> Column:
+        return F.when(state["left"].contains(rule["run"]), F.struct(
+            F.replace(state["left"], rule["run"], F.lit(" | ")).alias("left"),
+            F.array_append(state["named"], rule["name"]).alias("named"))).otherwise(state)
+
+    def named(ids: Column) -> Column:
+        left = F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))
+        return F.array_distinct(F.aggregate(
+            rules, F.struct(left.alias("left"), none.alias("named")), apply, lambda s: s["named"]))
+
+    result = let(F.coalesce(F.when(cue, found), none), lambda ids: F.struct(
+        ids.alias("license_sentences"), F.when(F.size(ids) > 0, named(ids)).otherwise(none).alias("licenses")))
+    own = [c for c in docs.columns if c not in ("license_sentences", "licenses")]
     # The row travels as one column, so that no name of its own can clash with a step's.
-    out = docs.select(F.struct("*").alias("row"),
-                      F.coalesce(F.when(cue, found), none).alias("license_sentences"))
-    left, licenses = F.concat(F.lit(" "), F.array_join("license_sentences", "  "), F.lit(" ")), []
-    for i, (name, run) in enumerate(RULES):
-        run_text = "  ".join(run)
-        out = out.withColumn(f"left{i}", left)
-        licenses.append(F.when(F.col(f"left{i}").contains(f" {run_text} "), name))
-        left = F.replace(F.col(f"left{i}"), F.lit(f" {run_text} "), F.lit(" | "))
-    named = F.array_distinct(F.array_compact(F.array(*licenses)))
-    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("license_sentences", "licenses")]
-    return out.select(*own, "license_sentences",
-                      F.when(F.size("license_sentences") > 0, named).otherwise(none).alias("licenses"))
+    return docs.select(F.struct("*").alias("row"), result.alias("result")).select(
+        *(F.col("row")[c].alias(c) for c in own), "result.license_sentences", "result.licenses")
 
 
 def document_licenses(docs: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ meet. All steps are column expressions on the row itself: nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripaudit.llm.columns import let
+
 #: Given names by script and gender, and surnames that fit either gender.
 NAMES = {
     ("latin", "f"): "Alice Anna Clara Elena Emma Greta Helen Ingrid Julia Laura Louise Maria "
@@ -57,11 +57,6 @@ ENTITY = "|".join([
 ])
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often it is used."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _number(*parts: Column) -> Column:
     """A keyed 60-bit number."""
     return F.conv(F.substring(F.sha2(F.concat_ws("\u0001", *parts), 256), 1, 15), 16, 10).cast("long")

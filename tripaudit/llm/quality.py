@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripaudit.llm.columns import let
+
 BUCKETS = 16384
 #: Labelled documents that the target is counted from, at most.
 TARGET_DOCS = 20_000
@@ -66,34 +68,40 @@ def fit_ratio(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id",
     return [round(math.log(t / c) + scale, 5) for t, c in zip(target, corpus)]
 
 
-def text_statistics(texts: DataFrame) -> DataFrame:
-    """Add word, symbol and repetition counts to ``text``; a null text counts as empty.
+def _repeated(words: Column) -> Column:
+    """Words covered by three-word windows that occur more than once, each word once."""
+    hashes = F.slice(F.transform(words, lambda w, i: F.xxhash64(
+        w, F.get(words, i + 1), F.get(words, i + 2))), 1, F.greatest(F.size(words) - 2, F.lit(0)))
+
+    def same(ordered: Column, x: Column, at: Column) -> Column:
+        return x["h"] == F.get(ordered, at)["h"]
+
+    def count(places: Column) -> Column:
+        covered = F.transform(places, lambda p, j: F.least(
+            F.lit(3), F.coalesce(F.get(places, j + 1), p + 3) - p))
+        return F.aggregate(covered, F.lit(0), lambda a, b: a + b)
+
+    def places(ordered: Column) -> Column:
+        again = F.filter(ordered, lambda x, j: same(ordered, x, j + 1) | (
+            (j > 0) & same(ordered, x, F.greatest(j - 1, F.lit(0)))))
+        return F.sort_array(F.transform(again, lambda x: x["i"]))
+
+    return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), let(
+        F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))),
+        lambda ordered: let(places(ordered), count))).otherwise(0))
+
 
-    ``n_repeat_words`` counts the words covered by three-word windows that
-    occur more than once, each word once. All steps are linear in the text's
-    length but for a sort of its windows.
+def text_statistics(text: Column, words: Column) -> list[Column]:
+    """Word, symbol and repetition counts of a text and its words.
+
+    All are linear in the text's length but for a sort of its word windows.
     """
-    body = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda x: F.translate(x, _BLANK, "") != "")
-    out = texts.withColumns({"words": words(body), "lines": lines})
-    window = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1),
-                                                          F.get("words", i + 2)))
-    out = out.withColumn("windows", F.slice(window, 1, F.greatest(F.size("words") - 2, F.lit(0))))
-    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    out = out.withColumn("ordered", F.when(repeats, F.sort_array(
-        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    again = F.filter("ordered", lambda x, j: (x["h"] == F.get("ordered", j + 1)["h"])
-                     | ((j > 0) & (x["h"] == F.get("ordered", F.greatest(j - 1, F.lit(0)))["h"])))
-    out = out.withColumn("places", F.sort_array(F.transform(again, lambda x: x["i"])))
-    covered = F.transform("places", lambda p, j: F.least(
-        F.lit(3), F.coalesce(F.get("places", j + 1), p + 3) - p))
-    total = F.aggregate(covered, F.lit(0), lambda a, b: a + b)
-    without = [F.length(F.translate(body, c, "")) for c in (_BLANK, _SYMBOLS)]
-    return out.withColumns({
-        "n_words": F.size("words").cast("long"), "word_chars": without[0].cast("long"),
-        "n_symbols": (F.length(body) - without[1]).cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": F.coalesce(total, F.lit(0)).cast("long")})
+    lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, _BLANK, "") != "")
+    return [c.cast("long").alias(name) for name, c in {
+        "n_words": F.size(words), "word_chars": F.length(F.translate(text, _BLANK, "")),
+        "n_symbols": F.length(text) - F.length(F.translate(text, _SYMBOLS, "")),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": _repeated(words)}.items()]
 
 
 VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -109,15 +117,21 @@ def judge(docs: DataFrame, ratio: list[float], text: str = "text") -> DataFrame:
     are replaced.
     """
     table = F.from_json(F.lit(json.dumps(ratio)), "array<double>")  # folded into one constant
-    ratios = F.transform("words", lambda w, i: F.get(table, _bucket(w)) + F.get(
-        table, _bucket(w, F.get("words", i + 1))))
-    score = F.aggregate(ratios, F.lit(0.0), lambda a, b: a + b) / (2 * F.size("words"))
+
+    def score(words: Column) -> Column:
+        ratios = F.transform(words, lambda w, i: F.get(table, _bucket(w)) + F.get(
+            table, _bucket(w, F.get(words, i + 1))))
+        total = F.aggregate(ratios, F.lit(0.0), lambda a, b: a + b)
+        return F.when(F.size(words) > 0, total / (2 * F.size(words)))
+
+    body = F.coalesce(F.col(text), F.lit(""))
+    stats = let(words(body), lambda w: F.struct(*text_statistics(body, w), score(w).alias("score")))
+    # The row travels as one column, so that no name of its own can clash with a step's.
+    out = docs.select(F.struct("*").alias("row"), stats.alias("stats")).select("row", "stats.*")
     failed = (F.col("n_words") < FEWEST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    # The row travels as one column, so that no name of its own can clash with a step's.
-    out = text_statistics(docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))) \
-        .withColumns({"base_failed": failed, "score": F.when(F.col("n_words") > 0, score)}) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_RATIO))
+    out = out.withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("score") >= LEAST_RATIO))
     own = [F.col("row")[c].alias(c) for c in docs.columns if c not in VERDICT]
     return out.select(*own, *VERDICT)
 
