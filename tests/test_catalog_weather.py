@@ -123,3 +123,25 @@ def test_daily_weather_latest_fetch_wins_even_when_null(spark):
               '{"daily":{"time":["2025-01-01"],"precipitation_sum":[null]}}']
     got = demand.daily_weather(_payloads(spark, bodies), 40.7831, -73.9712, 2025).collect()
     assert [(str(r.date), r.precipitation) for r in got] == [("2025-01-01", None)]
+
+
+def test_every_form_of_character_reference_is_decoded_once(spark):
+    # Made up: links written with decimal, hexadecimal and named references.
+    page = ("<a href='a&#46;parquet'>1</a><a href='&#103;reen&#x5F;b&#X2e;parquet'>2</a>"
+            "<a href='c&lowbar;d&period;parquet?x=1&amp;lt;&copy=2'>3</a>")
+    made = spark.createDataFrame([(1, "http://h/", None, page)],
+                                  "page_id long, url string, fetched_at timestamp_ntz, html string")
+    assert [r.href for r in pages.anchors(made).orderBy("pos").collect()] == \
+        ["a.parquet", "green_b.parquet", "c_d.parquet?x=1&lt;&copy=2"]
+
+
+def test_odd_weather_answers(spark):
+    # Made up: a quoted amount, one that is no number, and text after the object.
+    bodies = ['{"daily":{"time":["2025-01-01","2025-01-02"],"precipitation_sum":["1.5",2.0]}}',
+              '{"daily":{"time":["2025-01-03"],"precipitation_sum":["wet"]}}',
+              '{"daily":{"time":["2025-01-04"],"precipitation_sum":[1.0]}} trailing']
+    payloads = spark.createDataFrame([(i, 0.0, 0.0, b) for i, b in enumerate(bodies)],
+                                     "payload_id long, latitude double, longitude double, body string")
+    rows = [(r.payload_id, r.precipitation) for r in weather.flatten_weather(payloads).orderBy("date").collect()]
+    assert rows == [(0, 1.5), (0, 2.0), (1, None)]
+    assert [r[0] for r in payloads.select(weather.payload_problem()).collect()] == [None, None, "not_json"]

@@ -3,13 +3,18 @@
 Anchors are found with regular expressions over the page text after
 comments, scripts and styles are cut out; relative references are resolved
 against the page address following RFC 3986 section 5.2, with dot segments
-removed by a fold over the path segments. No Python runs per row.
+removed by a fold over the path segments.
 """
 
 from __future__ import annotations
 
+import html
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Comments, scripts and styles hold no anchors; an unterminated one runs to the end.
 _HIDDEN = (r"(?is)<!--.*?(?:-->|$)"
@@ -21,20 +26,19 @@ _HIDDEN = (r"(?is)<!--.*?(?:-->|$)"
 _ATTR = r"""(?:\s+[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?)"""
 _HREF = r"(?is)<a" + _ATTR + r"""*?\s+href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 
-# Character references decoded in attribute values; &amp; goes last so an
-# escaped reference such as &amp;lt; decodes once, to &lt;.
-_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&#x27;", "'"),
-             ("&apos;", "'"), ("&#47;", "/"), ("&#x2F;", "/"), ("&amp;", "&")]
+# A character reference in an attribute value. A named one without its semicolon
+# is plain text if a letter, a digit or an equals sign follows, as in ?a=1&copy=2.
+_REFERENCE = re.compile(r"&(?:#\d+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?![A-Za-z0-9=])))")
 
 
-def visible_html(html: Column) -> Column:
+def visible_html(page: Column) -> Column:
     """Page text without comments, scripts and styles."""
-    return F.regexp_replace(html, F.lit(_HIDDEN), F.lit(" "))
+    return F.regexp_replace(page, F.lit(_HIDDEN), F.lit(" "))
 
 
-def href_values(html: Column) -> Column:
+def href_values(page: Column) -> Column:
     """Raw href tokens of all anchors in document order (quotes kept)."""
-    return F.regexp_extract_all(visible_html(html), F.lit(_HREF), 1)
+    return F.regexp_extract_all(visible_html(page), F.lit(_HREF), 1)
 
 
 def unquote_attribute(token: Column) -> Column:
@@ -44,10 +48,18 @@ def unquote_attribute(token: Column) -> Column:
     return decode_references(value)
 
 
+@F.pandas_udf(StringType())
+def _decode(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: v and _REFERENCE.sub(lambda m: html.unescape(m[0]), v))
+
+
 def decode_references(value: Column) -> Column:
-    for ref, ch in _ENTITIES:
-        value = F.replace(value, F.lit(ref), F.lit(ch))
-    return value
+    """Decode every decimal, hexadecimal and named character reference, once.
+
+    HTML names over two thousand characters, so the short attribute values
+    (never the page) pass through Python's own table of them.
+    """
+    return _decode(value)
 
 
 def remove_dot_segments(path: Column) -> Column:

@@ -60,13 +60,12 @@ def rain_elasticity(matched: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
 
 def rain_elasticity_by_fleet(daily_by_fleet: DataFrame, weather: DataFrame) -> DataFrame:
     """The score per fleet; a fleet with trips but no matched day scores NULL."""
-    matched = (daily_by_fleet.join(F.broadcast(weather), "date", "left")
-               .where(F.col("precipitation").isNotNull()))
-    scores = rain_elasticity(matched, keys=("taxi_type",))
-    fleets = daily_by_fleet.select("taxi_type").distinct()
-    return (fleets.join(scores, "taxi_type", "left")
-            .select("taxi_type", "rain_elasticity",
-                    F.coalesce(F.col("joined_days"), F.lit(0)).cast("bigint").alias("joined_days")))
+    joined = daily_by_fleet.join(F.broadcast(weather), "date", "left")
+    matched = F.col("trip_count").isNotNull() & F.col("precipitation").isNotNull()
+    x = F.when(matched, F.col("trip_count").cast("double"))
+    y = F.when(matched, F.col("precipitation"))
+    return joined.groupBy("taxi_type").agg(pearson(x, y).alias("rain_elasticity"),
+                                           F.count(x).alias("joined_days"))
 
 
 MODEL_TERMS = ["intercept", "precipitation"] + [f"dow_{d}" for d in range(1, 7)]

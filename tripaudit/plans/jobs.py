@@ -2,8 +2,9 @@
 
 Each job writes its tables under the input's work folder (see
 ``tripaudit.session``), replacing the outputs of an earlier run, and returns
-its main result read back from storage. The processed trips are written
-once; every analysis then reads that table, which cuts the lineage so a lost
+its main result read back from storage. A frame returned by an earlier run of
+the same job reads files that the next run replaces, so use it before that.
+The processed trips are written once; every analysis then reads that table, which cuts the lineage so a lost
 executor recomputes from stored files rather than from the raw scan and the
 sample.
 """
@@ -79,20 +80,28 @@ def refresh(spark: SparkSession, root: str, table: str,
     """Upsert republished fleet-months into the processed table at ``table``.
 
     The table is partitioned by month and fleet. Only the partitions of the
-    given (taxi_type, source_month) pairs are replaced; with no pairs every
-    target-year fleet-month is refreshed, which rewrites the whole table.
-    Repeating a refresh changes nothing.
+    given (taxi_type, source_month) pairs are replaced, by default those of all
+    target-year fleet-months; one that has no rows any more is emptied. Other
+    partitions stay as they are. Repeating a refresh changes nothing.
     """
+    keys = ["source_month", "taxi_type"]
     if fleet_months is None:
-        out.save_table(processed_target(spark, root, params), table, ["source_month", "taxi_type"])
-    else:
-        pairs = sorted(set(fleet_months))
-        years = sorted({int(m[:4]) for _, m in pairs})
-        chosen = spark.createDataFrame(pairs, "taxi_type string, source_month string")
-        current = process(scan_trips(spark, root, years=years, fleets=params.fleets), params)
-        # The chosen pairs are a caller's short list, so they are broadcast.
-        rows = current.join(F.broadcast(chosen), ["taxi_type", "source_month"], "left_semi")
-        out.replace_partitions(rows, table, ["source_month", "taxi_type"])
+        fleet_months = [(f, f"{params.target_year}-{m:02d}") for f in params.fleets
+                        for m in range(1, 13)]
+    pairs = sorted({(month, fleet) for fleet, month in fleet_months})
+    chosen = spark.createDataFrame(pairs, "source_month string, taxi_type string")
+    landed = scan_trips(spark, root, fleets=params.fleets, months=[m for m, _ in pairs])
+    # The chosen pairs are a caller's short list, so they are broadcast.
+    rows = process(landed.join(F.broadcast(chosen), keys, "left_semi"), params)
+    out.replace_partitions(rows.select(PROCESSED.fieldNames()), table, keys)
+
+    def present(trips: DataFrame) -> set[tuple[str, str]]:
+        found = trips.join(F.broadcast(chosen), keys, "left_semi").select(*keys).distinct()
+        return {(r["source_month"], r["taxi_type"]) for r in found.collect()}
+
+    none = rows.drop(*keys).limit(0)
+    for month, fleet in sorted(present(out.read_table(spark, table, PROCESSED)) - present(landed)):
+        out.save_table(none, f"{table}/source_month={month}/taxi_type={fleet}")
     return out.read_table(spark, table, PROCESSED)
 
 
@@ -103,7 +112,7 @@ def refresh_month(spark: SparkSession, root: str) -> DataFrame:
 
 def write_fraud_csv(spark: SparkSession, root: str) -> DataFrame:
     """Publish flagged target-year trips as CSV and read the file back."""
-    path = work_dir(spark, root, "fraud", "fraud_audit.csv")
+    path = work_dir(spark, root, "fraud_file", "fraud_audit.csv")
     out.write_fraud_csv(fraud_ops.flagged(processed_target(spark, root)), path)
     return out.read_fraud_csv(spark, path)
 
@@ -168,10 +177,14 @@ def analysis_phase(spark: SparkSession, root: str) -> DataFrame:
     Returns one row per published table with its row count.
     """
     folder = work_dir(spark, root, "analysis")
+    return _published_summary(spark, folder, _publish_current(spark, root, folder))
+
+
+def _publish_current(spark: SparkSession, root: str, folder: str) -> list[str]:
+    """Classify the current trips and publish the six result tables under ``folder``."""
     out.save_table(processed_target(spark, root), f"{folder}/processed_trips", ["source_month"])
     processed = out.read_table(spark, f"{folder}/processed_trips", PROCESSED)
-    names = publish_analyses(processed, _two_years(spark, root, DEFAULT), folder)
-    return _published_summary(spark, folder, names)
+    return publish_analyses(processed, _two_years(spark, root, DEFAULT), folder)
 
 
 def _published_summary(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
@@ -201,7 +214,12 @@ def publish_weather(spark: SparkSession, root: str, processed: DataFrame, folder
     out.write_small(demand.weather_trips(daily, weather), f"{folder}/weather_trips.parquet")
     matched = spark.read.parquet(f"{folder}/weather_trips.parquet")
     if not _has_rows(weather):
-        return spark.createDataFrame([], SCORE)
+        none = spark.createDataFrame([], SCORE)
+        if out.read_output(spark, folder, "rain_elasticity.txt") is not None:
+            # An earlier run's score must not pass for a current one.
+            out.write_small(none, f"{folder}/rain_elasticity.parquet")
+            out.write_score(none, f"{folder}/rain_elasticity.txt")
+        return none
     score = demand.rain_elasticity(matched)
     out.write_small(score, f"{folder}/rain_elasticity.parquet")
     score = spark.read.schema(SCORE).parquet(f"{folder}/rain_elasticity.parquet")
@@ -217,7 +235,7 @@ def weather_elasticity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def write_score_text(spark: SparkSession, root: str) -> DataFrame:
     """Publish the rain score line and read it back (nothing without weather)."""
-    folder = work_dir(spark, root, "weather")
+    folder = work_dir(spark, root, "score_file")
     score = publish_weather(spark, root, processed_target(spark, root), folder)
     if not _has_rows(score):
         return spark.createDataFrame([], "line string")
@@ -234,7 +252,7 @@ def run_audit(spark: SparkSession, root: str, folder: str, params: AuditParams =
     the six analysis tables, the weather series and score, and the file
     catalog. Returns the processed trips read back.
     """
-    raw = ingest.raw_trips(spark, root)
+    raw = ingest.raw_trips(spark, root, params)
     processed = process(raw, params).select(*PROCESSED_COLUMNS, "is_imputed")
     out.save_table(processed, f"{folder}/processed_trips", ["source_month"])
     processed = out.read_table(spark, f"{folder}/processed_trips", AUDITED)
@@ -275,25 +293,33 @@ def chart_frames(border: DataFrame, heatmap: DataFrame, tips: DataFrame,
 
 
 def dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Chart-ready frames for the audit viewer, shaped from published results."""
-    folder = work_dir(spark, root, "analysis")
-    if out.read_output(spark, folder, "tip_stats.parquet") is None:
-        analysis_phase(spark, root)
-
-    def load(name):
-        return out.read_output(spark, folder, name)
-    return chart_frames(load("border_stats.parquet"), load("velocity_heatmap.parquet"),
-                        load("tip_stats.parquet"), load("top_missing_surcharge_locs.parquet"))
+    """Publish the analyses of the current trips and shape them into chart-ready frames."""
+    folder = work_dir(spark, root, "dashboard")
+    _publish_current(spark, root, folder)
+    names = ("border_stats", "velocity_heatmap", "tip_stats", "top_missing_surcharge_locs")
+    return chart_frames(*(out.read_output(spark, folder, f"{n}.parquet") for n in names))
 
 
 def read_published_output(spark: SparkSession, root: str) -> DataFrame:
-    """Read the published compliance summary by name (publishing it if absent)."""
-    folder = work_dir(spark, root, "analysis")
-    found = out.read_output(spark, folder, "leakage_stats.parquet")
-    if found is None:
-        analysis_phase(spark, root)
-        found = out.read_output(spark, folder, "leakage_stats.parquet")
-    return found
+    """Publish from the current trips, then read results back by name in each format.
+
+    One row per record of the compliance summary (Parquet), the fraud file
+    (CSV) and the rain score (text): the output's name and the record, as JSON
+    or as the line itself. An output that is absent gives no rows.
+    """
+    folder = work_dir(spark, root, "published")
+    processed = processed_target(spark, root)
+    out.write_small(zone_ops.leakage_stats(zone_ops.zone_trips(processed, DEFAULT.zone_ids)),
+                    f"{folder}/leakage_stats.parquet")
+    out.write_fraud_csv(fraud_ops.flagged(processed), f"{folder}/fraud_audit.csv")
+    publish_weather(spark, root, processed, folder)
+    rows = spark.createDataFrame([], "output string, record string")
+    for name in ("leakage_stats.parquet", "fraud_audit.csv", "rain_elasticity.txt"):
+        found = out.read_output(spark, folder, name)
+        if found is not None:
+            record = F.col("line") if name.endswith(".txt") else F.to_json(F.struct("*"))
+            rows = rows.unionByName(found.select(F.lit(name).alias("output"), record.alias("record")))
+    return rows
 
 
 # --- reference SQL of the jobs' returned rows (see plans.trips_sql) ----------

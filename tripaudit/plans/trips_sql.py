@@ -72,5 +72,3 @@ ZONE_LIST_SQL = ("4, 24, 79, 107, 113, 114, 137, 140, 141, 142, 143, 144, 148, 1
 # Clean target-year zone trips, given the target-year CTEs.
 ZONE_CTE = (f"zone AS (SELECT * FROM clean WHERE pickup_loc IN ({ZONE_LIST_SQL}) "
             f"OR dropoff_loc IN ({ZONE_LIST_SQL}))")
-
-PROCESSED_COLS_SQL = f"{TRIP_COLS_SQL}, duration_minutes, speed_mph, is_fraud, fraud_reason"

@@ -72,7 +72,7 @@ def daily_weather(spark: SparkSession, root: str) -> DataFrame:
 
     Stored as the daily weather table (replacing an earlier one) and read back.
     """
-    path = work_dir(spark, root, "weather", f"weather_{DEFAULT.target_year}.parquet")
+    path = work_dir(spark, root, "daily_weather", f"weather_{DEFAULT.target_year}.parquet")
     out.write_small(station_weather(spark, root), path)
     return spark.read.parquet(path)
 

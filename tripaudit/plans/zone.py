@@ -164,3 +164,16 @@ ZONE_TOLL_COMPLIANCE_SQL = (
     "CAST(count(*) FILTER (WHERE cbd_congestion_fee IS NULL) AS BIGINT) AS toll_missing, "
     "CAST(count(*) FILTER (WHERE cbd_congestion_fee > 0) AS DOUBLE) * 100.0 / count(*) AS toll_rate "
     "FROM c GROUP BY ALL")
+
+
+def surcharge_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Compliance of every pickup and drop-off pair touching the zone, to find where it is skipped."""
+    return ops.compliance_by(_zone(spark, root), ["pickup_loc", "dropoff_loc"], with_null_count=False)
+
+
+SURCHARGE_BY_ROUTE_SQL = (
+    f"{_TARGET_ZONE} SELECT pickup_loc, dropoff_loc, CAST(count(*) AS BIGINT) AS total_zone_trips, "
+    f"CAST(count(*) FILTER (WHERE congestion_surcharge > 0) AS BIGINT) AS compliant_trips, "
+    f"CAST(count(*) FILTER (WHERE congestion_surcharge <= 0) AS BIGINT) AS unpaid_trips, "
+    f"CAST(count(*) FILTER (WHERE congestion_surcharge > 0) AS DOUBLE) * 100.0 / count(*) "
+    f"AS compliance_rate FROM zone GROUP BY ALL")

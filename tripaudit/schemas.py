@@ -129,4 +129,4 @@ LISTING_PAGES = _struct([
 ])
 
 # The JSON we read out of a weather answer; everything else in it is ignored.
-WEATHER_BODY = "daily struct<time: array<string>, precipitation_sum: array<double>>"
+WEATHER_BODY = "daily struct<time: array<string>, precipitation_sum: array<string>>"

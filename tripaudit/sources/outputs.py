@@ -41,8 +41,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def write_small(df: DataFrame, path: str) -> None:
-    """Write a small aggregate as a single Parquet file."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    """Write a small aggregate as a single Parquet file.
+
+    Only the finished rows move to one task; the aggregate itself stays parallel.
+    """
+    df.repartition(1).write.mode("overwrite").parquet(path)
 
 
 def write_fraud_csv(flagged: DataFrame, path: str) -> None:
@@ -70,7 +73,7 @@ def score_line(score: DataFrame) -> DataFrame:
 
 
 def write_score(score: DataFrame, path: str) -> None:
-    score_line(score).coalesce(1).write.mode("overwrite").text(path)
+    score_line(score).repartition(1).write.mode("overwrite").text(path)
 
 
 def read_score(spark: SparkSession, path: str) -> DataFrame:

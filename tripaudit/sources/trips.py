@@ -28,14 +28,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read ``path`` with a declared schema; an absent path gives no rows."""
+def read_parquet_or_empty(spark: SparkSession, path: str, schema,
+                          row_key: str | None = None) -> DataFrame:
+    """Read ``path`` with a declared schema; an absent path gives no rows.
+
+    ``row_key`` names a column to add that identifies each record, copies
+    included: a hash of its file's place within the table and its position in
+    that file.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+        table = path.rstrip("/").rsplit("/", 1)[-1]
+        key = F.xxhash64(F.substring_index("_metadata.file_path", f"/{table}", -1),
+                         F.col("_metadata.row_index"))
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in (exc.getCondition() or ""):
-            return spark.createDataFrame([], schema)
-        raise
+        if "PATH_NOT_FOUND" not in (exc.getCondition() or ""):
+            raise
+        rows, key = spark.createDataFrame([], schema), F.lit(None).cast("long")
+    return rows.withColumn(row_key, key) if row_key else rows
 
 
 def month_of_file(name: Column) -> Column:
@@ -44,32 +54,27 @@ def month_of_file(name: Column) -> Column:
 
 
 def read_fleet(spark: SparkSession, root: str, fleet: str,
-               years: Iterable[int] | None = None,
-               with_row_key: bool = False) -> DataFrame:
+               years: Iterable[int] | None = None, with_row_key: bool = False,
+               months: Iterable[str] | None = None) -> DataFrame:
     """Landed records of one fleet with all their columns.
 
-    ``years`` keeps only rows whose file name names a month of those years.
-    The name test is exact; a redundant prefix test on ``source_file`` is
-    added so Parquet can skip row groups whose file names lie elsewhere.
-    ``with_row_key`` adds ``_row_key``, a hash of the physical file name and
-    row position, which identifies each record (copies included) for
-    reproducible sampling independent of how the scan is split.
+    ``years`` (or ``months``, as YYYY-MM) keeps only rows whose file name names
+    a month of those. The name test is exact; a redundant prefix test on
+    ``source_file`` is added so Parquet can skip row groups whose file names
+    lie elsewhere. ``with_row_key`` adds ``_row_key``, which identifies each
+    record for reproducible sampling independent of how the scan is split.
     """
-    schema = RAW_SCHEMAS[fleet]
-    raw = read_parquet_or_empty(spark, table_path(root, TRIP_TABLES[fleet]), schema)
-    if with_row_key:
-        raw = raw.withColumn(
-            "_row_key",
-            F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")))
-    if years is not None:
-        years = sorted(set(years))
-        name = F.col("source_file")
-        prefix = f"{fleet}_tripdata_"
-        prunable = reduce(lambda a, b: a | b,
-                          [name.startswith(f"{prefix}{y}-") for y in years],
-                          ~name.startswith(prefix) | name.isNull())
-        month = month_of_file(name)
-        raw = raw.where(prunable).where(F.substring(month, 1, 4).isin([str(y) for y in years]))
+    raw = read_parquet_or_empty(spark, table_path(root, TRIP_TABLES[fleet]), RAW_SCHEMAS[fleet],
+                                "_row_key" if with_row_key else None)
+    for wanted, length in ((years, 4), (months, 7)):
+        if wanted is not None:
+            wanted = sorted({str(w) for w in wanted})
+            name, prefix = F.col("source_file"), f"{fleet}_tripdata_"
+            prunable = reduce(lambda a, b: a | b,
+                              [name.startswith(f"{prefix}{w}") for w in wanted],
+                              ~name.startswith(prefix) | name.isNull())
+            raw = raw.where(prunable).where(
+                F.substring(month_of_file(name), 1, length).isin(wanted))
     return raw
 
 
@@ -104,13 +109,16 @@ def union_fleets(frames: Sequence[DataFrame]) -> DataFrame:
 
 def scan_trips(spark: SparkSession, root: str, years: Iterable[int] | None = None,
                fleets: Sequence[str] = ("yellow", "green"),
-               with_row_key: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+               with_row_key: bool = False, extra: Sequence[str] = (),
+               months: Iterable[str] | None = None) -> DataFrame:
     """Both fleets' trips in the common shape (plus ``extra`` landed columns).
 
-    ``years=None`` reads every file; otherwise only files naming a month of
-    those years. An absent fleet contributes no rows.
+    Without ``years`` and ``months`` every file is read; otherwise only files
+    naming a month of those. An absent fleet contributes no rows.
     """
     years = None if years is None else list(years)
+    months = None if months is None else list(months)
     return union_fleets([
-        normalize(read_fleet(spark, root, f, years, with_row_key), f, extra=extra) for f in fleets
+        normalize(read_fleet(spark, root, f, years, with_row_key, months), f, extra=extra)
+        for f in fleets
     ])

@@ -28,9 +28,14 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _parsed() -> tuple[Column, Column, Column]:
-    daily = F.from_json(F.col("body"), WEATHER_BODY).getField("daily")
-    is_object = F.json_object_keys(F.col("body")).isNotNull()
-    return is_object, daily.getField("time"), daily.getField("precipitation_sum")
+    body = F.col("body")
+    daily = F.from_json(body, WEATHER_BODY).getField("daily")
+    # The JSON reader stops after the object; as the only element of an array, text after it shows.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_object = F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    # Amounts are read as text, so one that is no number costs its own day only.
+    amounts = F.transform(daily.getField("precipitation_sum"), lambda v: v.try_cast("double"))
+    return is_object, daily.getField("time"), amounts
 
 
 def payload_problem() -> Column:

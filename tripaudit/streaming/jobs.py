@@ -1,7 +1,7 @@
 """Continuous versions of the classification and the running summaries.
 
-Both fleets' landed records are read as file streams with their declared
-schemas, so new monthly files are picked up as they land, in any order and
+Each fleet's landed records are read as a file stream with its declared
+schema, so new monthly files are picked up as they land, in any order and
 batch size. Progress lives in a checkpoint under the shared work folder, so a
 stopped job resumes where it left off:
 
@@ -16,11 +16,11 @@ stopped job resumes where it left off:
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripaudit.functions.money import percent
 from tripaudit.operators import fraud as fraud_ops
@@ -30,43 +30,30 @@ from tripaudit.params import DEFAULT, AuditParams
 from tripaudit.plans.trips_sql import ALL_PROCESSED_CTES, ZONE_LIST_SQL
 from tripaudit.schemas import PROCESSED, RAW_SCHEMAS
 from tripaudit.session import work_dir
+from tripaudit.sources.outputs import write_small
 from tripaudit.sources.trips import TRIP_TABLES, normalize, table_path
 
 
-def trip_stream(spark: SparkSession, root: str, params: AuditParams = DEFAULT,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both fleets' records as one stream, classified by the fraud rules."""
-    frames = []
-    for fleet in params.fleets:
-        reader = spark.readStream.schema(RAW_SCHEMAS[fleet])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        raw = _stream_table(reader, spark, table_path(root, TRIP_TABLES[fleet]))
-        if raw is not None:
-            frames.append(normalize(raw, fleet))
-    if not frames:
-        raise ValueError(f"no trip table under {root}")
-    trips = reduce(lambda a, b: a.unionByName(b), frames)
-    return fraud_ops.classify(fraud_ops.with_metrics(trips), fraud_ops.fraud_rules(params))
-
-
-def _stream_table(reader, spark: SparkSession, path: str) -> DataFrame | None:
-    """Stream a table stored as a folder of files, or as one file.
-
-    A file stream watches a folder; a table that is a single file is watched
-    through its parent folder, filtered to that file's name. An absent table
-    gives None (that fleet has not landed anything).
+def trip_stream(spark: SparkSession, root: str, fleet: str,
+                params: AuditParams = DEFAULT) -> DataFrame | None:
+    """One fleet's records as a stream, classified by the fraud rules.
+
+    None if that fleet has not landed anything yet. A table that is a single
+    file is watched through its folder, as a file stream can only watch folders.
     """
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in (exc.getCondition() or ""):
-            return None
-        raise
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(parent)
-    return reader.parquet(path)
+    path = table_path(root, TRIP_TABLES[fleet])
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    reader = spark.readStream.schema(RAW_SCHEMAS[fleet])
+    if files.getFileStatus(place).isFile():
+        parent, name = path.rsplit("/", 1)
+        raw = reader.option("pathGlobFilter", name).parquet(parent)
+    else:
+        raw = reader.parquet(path)
+    return fraud_ops.classify(fraud_ops.with_metrics(normalize(raw, fleet)),
+                              fraud_ops.fraud_rules(params))
 
 
 def _run(query) -> None:
@@ -86,46 +73,63 @@ def _append_rows(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = (
 
 def _rewrite_result(result: DataFrame, folder: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{folder}/out")
+        write_small(batch, f"{folder}/out")
 
     _run(result.writeStream.outputMode("complete")
          .option("checkpointLocation", f"{folder}/_checkpoint")
          .foreachBatch(write_batch).trigger(availableNow=True).start())
 
 
+def _by_fleet(spark: SparkSession, root: str, job: str, schema: StructType | str,
+              run: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Run a job on each fleet's stream and read all results back as one frame.
+
+    Every fleet has its own checkpoint and output, so one that lands later
+    joins without touching the progress of the other.
+    """
+    result = spark.createDataFrame([], schema)
+    for fleet in DEFAULT.fleets:
+        trips = trip_stream(spark, root, fleet)
+        if trips is not None:
+            folder = work_dir(spark, root, "streams", job, fleet)
+            run(trips, folder)
+            found = spark.read.schema(result.schema).parquet(f"{folder}/out")
+            result = result.unionByName(found.select(result.columns))
+    return result
+
+
 def stream_classify_trips(spark: SparkSession, root: str) -> DataFrame:
     """Classify records as they land and append them, partitioned by month."""
-    folder = work_dir(spark, root, "streams", "classified_trips")
-    _append_rows(trip_stream(spark, root), folder, ("source_month",))
-    return spark.read.schema(PROCESSED).parquet(f"{folder}/out").select(*PROCESSED.fieldNames())
+    return _by_fleet(spark, root, "classified_trips", PROCESSED,
+                     lambda trips, folder: _append_rows(trips, folder, ("source_month",)))
 
 
 def stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Deliver every flagged record to the alert sink once."""
-    folder = work_dir(spark, root, "streams", "fraud_alerts")
-    _append_rows(fraud_ops.flagged(trip_stream(spark, root)), folder)
-    return spark.read.schema(PROCESSED).parquet(f"{folder}/out").select(*PROCESSED.fieldNames())
+    return _by_fleet(spark, root, "fraud_alerts", PROCESSED,
+                     lambda trips, folder: _append_rows(fraud_ops.flagged(trips), folder))
 
 
 def stream_daily_trips(spark: SparkSession, root: str) -> DataFrame:
     """Running count of clean trips per pickup day and fleet."""
-    folder = work_dir(spark, root, "streams", "daily_trips")
-    _rewrite_result(daily_counts(fraud_ops.clean(trip_stream(spark, root)), ("taxi_type",)), folder)
-    return spark.read.parquet(f"{folder}/out").select("date", "taxi_type", "trip_count")
+    return _by_fleet(
+        spark, root, "daily_trips", "date date, taxi_type string, trip_count long",
+        lambda trips, folder: _rewrite_result(
+            daily_counts(fraud_ops.clean(trips), ("taxi_type",)), folder))
 
 
 def stream_zone_compliance(spark: SparkSession, root: str) -> DataFrame:
     """Running zone compliance per published month and fleet."""
-    folder = work_dir(spark, root, "streams", "zone_compliance")
-    zone = zone_ops.zone_trips(trip_stream(spark, root), DEFAULT.zone_ids)
-    counts = zone.groupBy("source_month", "taxi_type").agg(
-        F.count(F.lit(1)).alias("total_zone_trips"),
-        F.count(F.when(F.col("congestion_surcharge") > 0, 1)).alias("compliant_trips"))
-    _rewrite_result(counts, folder)
-    return (spark.read.parquet(f"{folder}/out")
-            .select("source_month", "taxi_type", "total_zone_trips", "compliant_trips",
-                    percent(F.col("compliant_trips"), F.col("total_zone_trips"))
-                    .alias("compliance_rate")))
+    def count(trips: DataFrame, folder: str) -> None:
+        zone = zone_ops.zone_trips(trips, DEFAULT.zone_ids)
+        _rewrite_result(zone.groupBy("source_month", "taxi_type").agg(
+            F.count(F.lit(1)).alias("total_zone_trips"),
+            F.count(F.when(F.col("congestion_surcharge") > 0, 1)).alias("compliant_trips")), folder)
+
+    counts = _by_fleet(spark, root, "zone_compliance", "source_month string, taxi_type string, "
+                       "total_zone_trips long, compliant_trips long", count)
+    return counts.withColumn("compliance_rate",
+                             percent(F.col("compliant_trips"), F.col("total_zone_trips")))
 
 
 # Reference SQL (DuckDB) of each stream's final result once all input arrived.
