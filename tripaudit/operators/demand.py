@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripaudit.functions.stats import pearson
 from tripaudit.functions.timecols import weekday_sunday0
+from tripaudit.session import shared_dir
 from tripaudit.sources.weather import flatten_weather
 
 
@@ -102,3 +105,49 @@ def rain_demand_model(matched: DataFrame) -> DataFrame:
     sums += [F.sum(feats[i] * feats[j]).alias(f"xx_{i}_{j}") for i in range(k) for j in range(i, k)]
     sums += [F.sum(feats[i] * y).alias(f"xy_{i}") for i in range(k)]
     return rows.agg(*sums).mapInPandas(solve, "term string, coefficient double")
+
+
+def forecast_daily_demand(trips: DataFrame, month: str, weeks: int = 13) -> DataFrame:
+    """Expected and actual trips per day of ``month`` (YYYY-MM) and pickup location.
+
+    The forecast is the location's mean day over the last ``weeks`` weeks, times
+    the whole fleet's weekday profile over the same weeks, times the change that
+    the same month brought a year earlier. It reads only records published
+    before ``month``. Every location with such a record has a row for each day;
+    trips without a location are left out.
+    """
+    shared_dir(trips.sparkSession)
+    first = date.fromisoformat(f"{month}-01")
+    start, last_year = F.lit(first), F.lit(first.replace(year=first.year - 1))
+    # One row for each location and day, however many trips there are; the trips are read once.
+    days = (trips.where(F.col("pickup_loc").isNotNull())
+            .groupBy("pickup_loc", F.to_date("pickup_time").alias("date"))
+            .agg(F.count(F.when(F.col("source_month") < month, 1)).alias("known"),
+                 F.count(F.when(F.col("source_month") == month, 1)).alias("actual_trips"))
+            .checkpoint())
+
+    def known(since, until):
+        return F.sum(F.when((F.col("date") >= since) & (F.col("date") < until), F.col("known")).otherwise(0))
+
+    span = 7 * weeks
+    recent = known(F.date_sub(start, span), start)
+    # Seven rows, so the window over all of them is small.
+    week = Window.partitionBy(F.lit(0))
+    profile = (days.groupBy(weekday_sunday0(F.col("date")).alias("dow"))
+               .agg(recent.alias("recent"), known(last_year, F.add_months(last_year, 1)).alias("then"),
+                    known(F.date_sub(last_year, span), last_year).alias("before")))
+    weekday = 7 * F.col("recent") / F.nullif(F.sum("recent").over(week), F.lit(0))
+    length = F.datediff(F.add_months(last_year, 1), last_year)
+    season = (F.sum("then").over(week) / length) / F.nullif(F.sum("before").over(week) / span, F.lit(0.0))
+    season = F.coalesce(F.nullif(season, F.lit(0.0)), F.lit(1.0))
+    profile = profile.select("dow", (weekday * season).alias("factor"))
+
+    locations = days.where("known > 0").groupBy("pickup_loc").agg((recent / span).alias("level"))
+    month_days = F.sequence(start, F.last_day(start))
+    return (locations.select("pickup_loc", "level", F.explode(month_days).alias("date"))
+            .withColumn("dow", weekday_sunday0(F.col("date")))
+            .join(F.broadcast(profile), "dow", "left")
+            .join(days.select("pickup_loc", "date", "actual_trips"), ["pickup_loc", "date"], "left")
+            .select("date", "pickup_loc",
+                    (F.col("level") * F.coalesce("factor", F.lit(1.0))).alias("forecast_trips"),
+                    F.coalesce("actual_trips", F.lit(0)).cast("bigint").alias("actual_trips")))

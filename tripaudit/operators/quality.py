@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripaudit.params import DEFAULT, AuditParams
-from tripaudit.schemas import COLUMN_MAPS, TRIP_COLUMNS
-from tripaudit.sources.trips import month_of_file
+from tripaudit.schemas import CHARGE_PARTS, COLUMN_MAPS, TRIP_COLUMNS
+from tripaudit.sources.trips import month_of_file, normalize
 
 NEEDS_IMPUTATION = "needs_imputation"
 NOT_RELEASED = "not_released"
@@ -80,3 +80,18 @@ def missing_trip_months(trips: DataFrame, params: AuditParams = DEFAULT) -> Data
     grid = expected_months(trips.sparkSession, params)
     return (grid.join(present, ["taxi_type", "source_month"], "left_anti")
             .withColumn("status", missing_status(params)))
+
+
+def unreconciled_charges(raw: DataFrame, fleet: str) -> DataFrame:
+    """Landed records whose charged total is not the sum of its parts, to the cent.
+
+    A NULL part counts as 0; a record without a total is passed over.
+    """
+    parts = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in CHARGE_PARTS[fleet]), F.lit(0.0))
+    trips = normalize(raw.withColumn("parts", parts), fleet, extra=["parts"])
+    return (trips
+            .withColumn("parts_total", F.round("parts", 2))
+            .withColumn("difference", F.round(F.col("total_amount") - F.col("parts"), 2))
+            .where(F.col("difference") != 0)
+            .select("taxi_type", "source_month", "vendor_id", "pickup_time", "pickup_loc",
+                    "dropoff_loc", "total_amount", "parts_total", "difference"))

@@ -97,3 +97,35 @@ def toll_compliance(zone: DataFrame, fee: str = "cbd_congestion_fee") -> DataFra
                  F.count(F.when(toll <= 0, 1)).alias("toll_not_charged"),
                  F.count(F.when(toll.isNull(), 1)).alias("toll_missing"))
             .withColumn("toll_rate", percent(F.col("toll_charged"), F.col("total_zone_trips"))))
+
+
+MEASURES = ("trips", "avg_speed", "avg_fare", "avg_tip")
+
+
+def toll_effect(trips: DataFrame, zone_ids: Sequence[int], years: tuple[int, int],
+                fleets: Sequence[str]) -> DataFrame:
+    """Difference in differences: change between two years inside the zone less that outside.
+
+    ``trips`` are clean trips of both years with their ``tip_amount``. One row
+    per fleet and measure, also for a fleet without trips. ``effect_pct`` is
+    NULL where a value is missing or the earlier one is 0.
+    """
+    inside = F.coalesce(touches(zone_ids), F.lit(False))
+    sides = [(f"{area}_{year}", test & (F.year("pickup_time") == year))
+             for area, test in (("inside", inside), ("outside", ~inside)) for year in years]
+    values = {"trips": lambda side: F.count(F.when(side, 1)).cast("double")} | {
+        name: lambda side, c=column: F.avg(F.when(side, F.col(c)))
+        for name, column in (("avg_speed", "speed_mph"), ("avg_fare", "fare"), ("avg_tip", "tip_amount"))}
+    by_fleet = trips.groupBy("taxi_type").agg(*(
+        F.struct(*(value(test).alias(side) for side, test in sides)).alias(name)
+        for name, value in values.items()))
+    # One row for each fleet and measure, from parameters: a handful.
+    grid = trips.sparkSession.createDataFrame([(f,) for f in fleets], "taxi_type string")
+    rows = grid.join(by_fleet, "taxi_type", "left").select("taxi_type", F.inline(F.array(*(
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES))))
+    none = F.when(F.col("measure") == "trips", 0.0)
+    rows = rows.select("taxi_type", "measure", *(
+        F.coalesce(F.col("value")[side], none).alias(side) for side, _ in sides))
+    change = [F.col(f"{area}_{years[1]}") / F.nullif(F.col(f"{area}_{years[0]}"), F.lit(0.0))
+              for area in ("inside", "outside")]
+    return rows.withColumn("effect_pct", 100 * (change[0] - change[1]))

@@ -53,6 +53,9 @@ class AuditParams:
     impute_fleets: tuple[str, ...] = ("yellow",)
     impute_seed: int = 42
 
+    # Month whose daily demand is forecast from the months before it.
+    forecast_month: str = "2025-11"
+
     # City-centre weather station, as requested from the weather service.
     station_latitude: float = 40.7831
     station_longitude: float = -73.9712

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripaudit.operators import fraud as ops
-from tripaudit.plans.common import all_trips, processed_all
-from tripaudit.plans.trips_sql import ALL_PROCESSED_CTES, TRIP_COLS_SQL
+from tripaudit.operators.outliers import speed_outliers
+from tripaudit.plans.common import all_trips, processed_all, processed_target
+from tripaudit.plans.trips_sql import ALL_PROCESSED_CTES, TARGET_PROCESSED_CTES, TRIP_COLS_SQL
 
 
 def trip_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +81,27 @@ FRAUD_RATE_BY_VENDOR_SQL = (
     f"CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS flagged, "
     f"CAST(count(*) FILTER (WHERE is_fraud = 1) AS DOUBLE) * 100.0 / count(*) AS flagged_pct "
     f"FROM processed GROUP BY ALL")
+
+
+def trip_speed_outliers_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Clean target-year trips far faster or slower than usual for their pickup location and hour."""
+    return speed_outliers(processed_target(spark, root))
+
+
+TRIP_SPEED_OUTLIERS_BY_ZONE_SQL = f"""
+WITH {TARGET_PROCESSED_CTES},
+timed AS (SELECT *, CAST(hour(pickup_time) AS BIGINT) AS hour FROM clean WHERE speed_mph IS NOT NULL),
+ranked AS (
+  SELECT pickup_loc, hour, speed_mph, count(*) OVER (PARTITION BY pickup_loc, hour) AS size,
+         count(*) OVER (PARTITION BY pickup_loc, hour ORDER BY speed_mph) AS upto
+  FROM timed),
+quartiles AS (
+  SELECT pickup_loc, hour, min(speed_mph) FILTER (WHERE 4 * upto >= size) AS q1,
+         min(speed_mph) FILTER (WHERE 4 * upto >= 3 * size) AS q3
+  FROM ranked GROUP BY ALL),
+limits AS (SELECT *, q1 - 3 * (q3 - q1) AS low_limit, q3 + 3 * (q3 - q1) AS high_limit FROM quartiles)
+SELECT pickup_time, dropoff_time, t.pickup_loc, dropoff_loc, trip_distance, vendor_id, taxi_type,
+       source_month, t.hour, speed_mph, low_limit, high_limit
+FROM timed t JOIN limits l ON t.pickup_loc IS NOT DISTINCT FROM l.pickup_loc
+  AND t.hour IS NOT DISTINCT FROM l.hour
+WHERE speed_mph < low_limit OR speed_mph > high_limit"""

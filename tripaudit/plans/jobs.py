@@ -25,8 +25,11 @@ from tripaudit.operators import trends
 from tripaudit.operators import zone as zone_ops
 from tripaudit.params import DEFAULT, AuditParams
 from tripaudit.plans import ingest
-from tripaudit.plans.common import process, processed_target
-from tripaudit.plans.trips_sql import TARGET_PROCESSED_CTES
+from tripaudit.plans import trends as trend_queries
+from tripaudit.plans import weather as weather_queries
+from tripaudit.plans import zone as zone_queries
+from tripaudit.plans.common import process, processed_all, processed_target
+from tripaudit.plans.trips_sql import TARGET_PROCESSED_CTES, ZONE_LIST_SQL
 from tripaudit.schemas import METRICS, PROCESSED, PROCESSED_COLUMNS, TRIP
 from tripaudit.session import work_dir
 from tripaudit.sources import outputs as out
@@ -180,11 +183,16 @@ def analysis_phase(spark: SparkSession, root: str) -> DataFrame:
     return _published_summary(spark, folder, _publish_current(spark, root, folder))
 
 
-def _publish_current(spark: SparkSession, root: str, folder: str) -> list[str]:
-    """Classify the current trips and publish the six result tables under ``folder``."""
+def _publish_current(spark: SparkSession, root: str, folder: str,
+                     compared: DataFrame | None = None) -> list[str]:
+    """Classify the current trips and publish the six result tables under ``folder``.
+
+    The volume and border tables are made from ``compared``, by default the
+    files of the two comparison years.
+    """
     out.save_table(processed_target(spark, root), f"{folder}/processed_trips", ["source_month"])
     processed = out.read_table(spark, f"{folder}/processed_trips", PROCESSED)
-    return publish_analyses(processed, _two_years(spark, root, DEFAULT), folder)
+    return publish_analyses(processed, compared or _two_years(spark, root, DEFAULT), folder)
 
 
 def _published_summary(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
@@ -196,6 +204,24 @@ def _published_summary(spark: SparkSession, folder: str, names: list[str]) -> Da
     return result
 
 
+TOLL_STUDY = T.StructType([T.StructField(n, T.StringType(), True) for n in ("taxi_type", "measure")]
+                          + [T.StructField(n, T.DoubleType(), True) for n in (
+                              "inside_2024", "inside_2025", "outside_2024", "outside_2025", "effect_pct")])
+
+
+def toll_impact_study(spark: SparkSession, root: str) -> DataFrame:
+    """Publish how the zone toll changed trips, speed, fares and tips, fleet by fleet.
+
+    First quarters before and after the toll, trips touching the zone against
+    all others.
+    """
+    trips = process(scan_trips(spark, root, extra=["tip_amount"]))
+    period = trends.period_trips(trips, DEFAULT.period_years, DEFAULT.period_months)
+    path = work_dir(spark, root, "toll_study", "toll_impact.parquet")
+    out.write_small(zone_ops.toll_effect(period, DEFAULT.zone_ids, DEFAULT.period_years, DEFAULT.fleets), path)
+    return out.read_table(spark, path, TOLL_STUDY)
+
+
 # --- weather -----------------------------------------------------------------
 
 def publish_weather(spark: SparkSession, root: str, processed: DataFrame, folder: str,
@@ -322,6 +348,46 @@ def read_published_output(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+#: Published results: the query each holds, its file and the measure summed up as a check.
+PUBLISHED = [
+    ("leakage_stats", "leakage_stats.parquet", "total_zone_trips"),
+    ("top_missing_locations", "top_missing_surcharge_locs.parquet", "missing_count"),
+    ("yearly_comparison", "yearly_comparison.parquet", "trip_count"),
+    ("border_stats", "border_stats.parquet", "dropoff_count"),
+    ("velocity_heatmap", "velocity_heatmap.parquet", "avg_speed"),
+    ("tip_stats", "tip_stats.parquet", "avg_surcharge"),
+    ("daily_weather", f"weather_{DEFAULT.target_year}.parquet", "precipitation"),
+    ("write_fraud_csv", "fraud_audit.csv", "fare"),
+    ("write_score_text", "rain_elasticity.txt", "line"),
+]
+
+
+def verify_published_results(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every result from the current tables and report what each file then holds.
+
+    One row per result: its format, its records and the sum of its measure, all
+    taken from the file as read back. Without weather there is no score.
+    """
+    folder = work_dir(spark, root, "verified")
+    _publish_current(spark, root, folder, processed_all(spark, root))
+    processed = out.read_table(spark, f"{folder}/processed_trips", PROCESSED)
+    out.write_fraud_csv(fraud_ops.flagged(processed), f"{folder}/fraud_audit.csv")
+    publish_weather(spark, root, processed, folder)
+    rows = spark.createDataFrame([], "result string, format string, rows bigint, total double")
+    for result, name, measure in PUBLISHED:
+        found = out.read_output(spark, folder, name)
+        if found is None:
+            continue
+        kind = {"txt": "text"}.get(name.rsplit(".", 1)[1], name.rsplit(".", 1)[1])
+        value = F.col(measure)
+        if kind == "text":
+            value = F.substring(value, len(out.SCORE_PREFIX) + 1, 100).try_cast("double")
+        held = found.agg(F.count(F.lit(1)).alias("rows"), F.sum(value).cast("double").alias("total"))
+        rows = rows.unionByName(held.select(F.lit(result).alias("result"), F.lit(kind).alias("format"),
+                                            "rows", "total").where((F.col("rows") > 0) | (F.lit(kind) != "text")))
+    return rows
+
+
 # --- reference SQL of the jobs' returned rows (see plans.trips_sql) ----------
 
 FRAUD_DETECTION_JOB_SQL = f"WITH {TARGET_PROCESSED_CTES} SELECT * FROM processed"
@@ -331,3 +397,55 @@ WRITE_FRAUD_CSV_SQL = (
     f"WITH {TARGET_PROCESSED_CTES} SELECT pickup_time, dropoff_time, pickup_loc, dropoff_loc, "
     f"trip_distance, fare, total_amount, congestion_surcharge, vendor_id, taxi_type, "
     f"duration_minutes, speed_mph, is_fraud, fraud_reason FROM processed WHERE is_fraud = 1")
+
+TOLL_IMPACT_STUDY_SQL = f"""
+WITH landed AS (
+  SELECT 'yellow' AS taxi_type, tpep_pickup_datetime AS pickup_time, tpep_dropoff_datetime AS dropoff_time,
+         PULocationID AS pickup_loc, DOLocationID AS dropoff_loc, trip_distance, fare_amount AS fare, tip_amount
+  FROM yellow_trips UNION ALL
+  SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
+         fare_amount, tip_amount FROM green_trips),
+timed AS (SELECT *, (epoch_us(dropoff_time) - epoch_us(pickup_time))::DOUBLE / 1e6 AS secs FROM landed
+          WHERE year(pickup_time) IN (2024, 2025) AND month(pickup_time) <= 3),
+fast AS (SELECT *, CASE WHEN secs = 0 THEN CASE WHEN trip_distance IS NOT NULL THEN 0.0::DOUBLE END
+                        ELSE trip_distance / (secs / 3600.0::DOUBLE) END AS speed FROM timed),
+clean AS (
+  SELECT *, year(pickup_time) AS year,
+         coalesce(pickup_loc IN ({ZONE_LIST_SQL}) OR dropoff_loc IN ({ZONE_LIST_SQL}), false) AS inside
+  FROM fast WHERE NOT coalesce(speed > 65 OR secs < 60 OR (trip_distance = 0 AND fare > 0) OR fare > 1000, false)),
+grid AS (SELECT t AS taxi_type, m AS measure, i AS inside, y AS year
+         FROM unnest(['yellow', 'green']) a(t), unnest(['trips', 'avg_speed', 'avg_fare', 'avg_tip']) b(m),
+              unnest([true, false]) c(i), unnest([2024, 2025]) d(y)),
+held AS (
+  SELECT g.taxi_type, g.measure, g.inside, g.year,
+         CASE g.measure WHEN 'trips' THEN count(c.taxi_type)::DOUBLE WHEN 'avg_speed' THEN avg(speed)
+                        WHEN 'avg_fare' THEN avg(fare) ELSE avg(tip_amount) END AS v
+  FROM grid g LEFT JOIN clean c ON c.taxi_type = g.taxi_type AND c.inside = g.inside AND c.year = g.year
+  GROUP BY g.taxi_type, g.measure, g.inside, g.year),
+sides AS (
+  SELECT taxi_type, measure, max(v) FILTER (WHERE inside AND year = 2024) AS inside_2024,
+         max(v) FILTER (WHERE inside AND year = 2025) AS inside_2025,
+         max(v) FILTER (WHERE NOT inside AND year = 2024) AS outside_2024,
+         max(v) FILTER (WHERE NOT inside AND year = 2025) AS outside_2025
+  FROM held GROUP BY ALL)
+SELECT *, 100 * (inside_2025 / NULLIF(inside_2024, 0) - outside_2025 / NULLIF(outside_2024, 0)) AS effect_pct
+FROM sides"""
+
+
+def _held_sql(result: str, kind: str, measure: str, sql: str) -> str:
+    return (f"SELECT '{result}' AS result, '{kind}' AS format, count(*)::BIGINT AS rows, "
+            f"sum({measure})::DOUBLE AS total FROM ({sql})")
+
+
+VERIFY_PUBLISHED_RESULTS_SQL = " UNION ALL ".join([
+    _held_sql("leakage_stats", "parquet", "total_zone_trips", zone_queries.LEAKAGE_STATS_SQL),
+    _held_sql("top_missing_locations", "parquet", "missing_count", zone_queries.TOP_MISSING_LOCATIONS_SQL),
+    _held_sql("yearly_comparison", "parquet", "trip_count", trend_queries.YEARLY_COMPARISON_SQL),
+    _held_sql("border_stats", "parquet", "dropoff_count", zone_queries.BORDER_STATS_SQL),
+    _held_sql("velocity_heatmap", "parquet", "avg_speed", trend_queries.VELOCITY_HEATMAP_SQL),
+    _held_sql("tip_stats", "parquet", "avg_surcharge", trend_queries.TIP_STATS_SQL),
+    _held_sql("daily_weather", "parquet", "precipitation", weather_queries.DAILY_WEATHER_SQL),
+    _held_sql("write_fraud_csv", "csv", "fare", WRITE_FRAUD_CSV_SQL),
+    _held_sql("write_score_text", "text", "rain_elasticity", weather_queries.RAIN_ELASTICITY_SQL)
+    + f" HAVING EXISTS (SELECT * FROM ({weather_queries.DAILY_WEATHER_SQL}))",
+])

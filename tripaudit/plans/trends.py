@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripaudit.operators import demand
 from tripaudit.operators import trends as ops
 from tripaudit.operators.fraud import clean
 from tripaudit.operators.zone import touches
 from tripaudit.operators.zone import zone_trips as zone_of
 from tripaudit.params import DEFAULT
-from tripaudit.plans.common import processed_all, processed_target
+from tripaudit.plans.common import process, processed_all, processed_target
 from tripaudit.plans.trips_sql import (ALL_PROCESSED_CTES, TARGET_PROCESSED_CTES, ZONE_CTE,
                                        ZONE_LIST_SQL)
+from tripaudit.sources.trips import scan_trips
 
 _PERIOD_CTE = ("period AS (SELECT * FROM clean WHERE "
                "(pickup_time >= TIMESTAMP '2024-01-01' AND pickup_time < TIMESTAMP '2024-04-01') OR "
@@ -136,3 +138,9 @@ TIP_STATS_BY_YEAR_SQL = (
     f"CAST(month(pickup_time) AS BIGINT) AS month, taxi_type, CAST(count(*) AS BIGINT) AS trips, "
     f"avg(congestion_surcharge) AS avg_surcharge, avg(fare) AS avg_fare, "
     f"avg({_TIP_RATIO_EXPR}) * 100 AS tip_pct FROM clean GROUP BY ALL")
+
+
+def forecast_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each location's daily yellow trips in the latest month, beside what happened."""
+    return demand.forecast_daily_demand(
+        clean(process(scan_trips(spark, root, fleets=["yellow"]))), DEFAULT.forecast_month)

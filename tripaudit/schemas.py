@@ -86,6 +86,13 @@ COLUMN_MAPS: dict[str, dict[str, str]] = {
     for fleet, prefix in (("yellow", "tpep"), ("green", "lpep"))
 }
 
+# Landed columns that add up to the charged total, per fleet.
+CHARGE_PARTS: dict[str, tuple[str, ...]] = {
+    fleet: ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+            "congestion_surcharge", "cbd_congestion_fee", own)
+    for fleet, own in (("yellow", "Airport_fee"), ("green", "ehail_fee"))
+}
+
 # The common trip shape every operator works on.
 TRIP = _struct([
     ("pickup_time", _TS),
