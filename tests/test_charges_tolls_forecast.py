@@ -5,12 +5,16 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from helpers import assert_same_as_sql, duck
+from helpers import assert_same_as_sql, duck, rows_of
+from tripaudit.operators import border as border_ops
 from tripaudit.operators.demand import forecast_daily_demand
 from tripaudit.operators.outliers import quartiles
 from tripaudit.operators.zone import toll_effect
+from tripaudit.params import DEFAULT
 from tripaudit.plans import fraud, ingest, jobs, trends
+from tripaudit.plans.common import processed_all
 from tripaudit.plans.trips_sql import ALL_PROCESSED_CTES
+from tripaudit.schemas import PROCESSED_COLUMNS
 
 
 @pytest.mark.parametrize("query, sql", [
@@ -83,3 +87,12 @@ def test_forecast_reads_only_earlier_records(spark):
         return {(r.date.day, r.pickup_loc): round(r.forecast_trips, 9) for r in found}
 
     assert forecasts(past) == forecasts(past + now) == {(d, loc): v for d in range(1, 31) for loc, v in ((7, 2.0), (8, 0.0))}
+
+
+def test_audit_compares_years_over_every_landed_file_and_the_imputed_month(spark, sf001, scratch):
+    audited = jobs.run_audit(spark, sf001, scratch)
+    trips = audited.select(*PROCESSED_COLUMNS).unionByName(
+        processed_all(spark, sf001).where("source_month not like '2025-%'"))
+    border = spark.read.parquet(f"{scratch}/border_stats.parquet")
+    assert rows_of(border) == rows_of(border_ops.border_stats(border_ops.border_trips(trips, DEFAULT.border_ids)))
+    assert rows_of(spark.read.parquet(f"{scratch}/compare_years.parquet")) == rows_of(trends.compare_years(spark, sf001))

@@ -145,17 +145,17 @@ def ingestion_catalog_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- analyses ----------------------------------------------------------------
 
-def publish_analyses(processed: DataFrame, two_years: DataFrame, folder: str,
+def publish_analyses(processed: DataFrame, compared: DataFrame, folder: str,
                      params: AuditParams = DEFAULT) -> list[str]:
     """Publish the six result tables; return their file names.
 
-    ``processed`` feeds the zone, speed and tip analyses; ``two_years`` (the
-    classified trips of both comparison years) feeds the volume and border
+    ``processed`` feeds the zone, speed and tip analyses; ``compared`` (the
+    classified trips of all years to compare) feeds the volume and border
     analyses.
     """
     zone = zone_ops.zone_trips(processed, params.zone_ids)
-    period = trends.period_trips(two_years, params.period_years, params.period_months)
-    border = border_ops.border_trips(two_years, params.border_ids)
+    period = trends.period_trips(compared, params.period_years, params.period_months)
+    border = border_ops.border_trips(compared, params.border_ids)
     tables = {
         "leakage_stats.parquet": zone_ops.leakage_stats(zone),
         "top_missing_surcharge_locs.parquet":
@@ -275,8 +275,9 @@ def run_audit(spark: SparkSession, root: str, folder: str, params: AuditParams =
 
     Imputes the missing month (never touching the landed files), writes the
     processed trips once partitioned by month, publishes the fraud outputs,
-    the six analysis tables, the weather series and score, and the file
-    catalog. Returns the processed trips read back.
+    the analysis tables, the weather series and score, and the file catalog.
+    Comparisons between years take the processed trips and, from the landed
+    files, all other years. Returns the processed trips read back.
     """
     raw = ingest.raw_trips(spark, root, params)
     processed = process(raw, params).select(*PROCESSED_COLUMNS, "is_imputed")
@@ -284,7 +285,12 @@ def run_audit(spark: SparkSession, root: str, folder: str, params: AuditParams =
     processed = out.read_table(spark, f"{folder}/processed_trips", AUDITED)
 
     publish_fraud(processed, folder, spark)
-    publish_analyses(processed, _two_years(spark, root, params), folder, params)
+    others = scan_trips(spark, root, fleets=params.fleets, except_year=params.target_year)
+    compared = processed.select(*PROCESSED_COLUMNS).unionByName(process(others, params))
+    publish_analyses(processed, compared, folder, params)
+    volume = spark.read.parquet(f"{folder}/yearly_comparison.parquet")
+    out.write_small(trends.compare_years(volume, params.period_years, list(range(
+        params.period_months[0], params.period_months[1] + 1)), params.fleets), f"{folder}/compare_years.parquet")
     publish_weather(spark, root, processed, folder, params)
 
     links = extract_links(read_pages(spark, root))

@@ -55,13 +55,13 @@ def month_of_file(name: Column) -> Column:
 
 def read_fleet(spark: SparkSession, root: str, fleet: str,
                years: Iterable[int] | None = None, with_row_key: bool = False,
-               months: Iterable[str] | None = None) -> DataFrame:
+               months: Iterable[str] | None = None, except_year: int | None = None) -> DataFrame:
     """Landed records of one fleet with all their columns.
 
     ``years`` (or ``months``, as YYYY-MM) keeps only rows whose file name names
     a month of those. The name test is exact; a redundant prefix test on
     ``source_file`` is added so Parquet can skip row groups whose file names
-    lie elsewhere. ``with_row_key`` adds ``_row_key``, which identifies each
+    lie elsewhere. ``except_year`` leaves out the files of one year. ``with_row_key`` adds ``_row_key``, which identifies each
     record for reproducible sampling independent of how the scan is split.
     """
     raw = read_parquet_or_empty(spark, table_path(root, TRIP_TABLES[fleet]), RAW_SCHEMAS[fleet],
@@ -75,6 +75,10 @@ def read_fleet(spark: SparkSession, root: str, fleet: str,
                               ~name.startswith(prefix) | name.isNull())
             raw = raw.where(prunable).where(
                 F.substring(month_of_file(name), 1, length).isin(wanted))
+    if except_year is not None:
+        name = F.col("source_file")
+        raw = raw.where(name.isNull() | ~name.startswith(f"{fleet}_tripdata_{except_year}-")).where(
+            ~F.substring(month_of_file(name), 1, 4).eqNullSafe(str(except_year)))
     return raw
 
 
@@ -110,15 +114,15 @@ def union_fleets(frames: Sequence[DataFrame]) -> DataFrame:
 def scan_trips(spark: SparkSession, root: str, years: Iterable[int] | None = None,
                fleets: Sequence[str] = ("yellow", "green"),
                with_row_key: bool = False, extra: Sequence[str] = (),
-               months: Iterable[str] | None = None) -> DataFrame:
+               months: Iterable[str] | None = None, except_year: int | None = None) -> DataFrame:
     """Both fleets' trips in the common shape (plus ``extra`` landed columns).
 
-    Without ``years`` and ``months`` every file is read; otherwise only files
-    naming a month of those. An absent fleet contributes no rows.
+    Without ``years`` and ``months`` every file is read, but for those of
+    ``except_year``; otherwise only files naming a month of those. An absent fleet contributes no rows.
     """
     years = None if years is None else list(years)
     months = None if months is None else list(months)
     return union_fleets([
-        normalize(read_fleet(spark, root, f, years, with_row_key, months), f, extra=extra)
+        normalize(read_fleet(spark, root, f, years, with_row_key, months, except_year), f, extra=extra)
         for f in fleets
     ])
