@@ -51,6 +51,12 @@ def test_rows_without_identifier_never_lead(spark):
     assert (None, 1) in near and near[5, 1] == (5, True) and near[7, 0] == (7, True)
 
 
+def test_repeated_rows_and_identifiers(spark):
+    docs = _docs(spark, [(1, "x"), (1, "x"), (2, "x"), (2, "other"), (None, "y"), (None, "y"), (3, None), (3, "")])
+    rest = exactdup.drop_duplicates(docs).collect()
+    assert sorted((r.text or "", r.doc_id or 0) for r in rest) == [("", 3), ("other", 2), ("x", 1), ("y", 0)]
+
+
 def _words(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x20\x09-\x0D]+", lower)

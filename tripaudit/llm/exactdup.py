@@ -113,6 +113,19 @@ def mark_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def drop_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents without the further copies of any text; all columns stay."""
-    gone = mark_duplicates(docs, keep=keep).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of each text; all columns stay.
+
+    A row is told by its identifier and text together, so different texts that
+    share an identifier all stay. Of rows that repeat both, any one stays.
+    """
+    shared = mark_duplicates(docs, keep=keep).where("group_size > 1") \
+        .groupBy(F.struct("doc_id", "text_sha256").alias("key")) \
+        .agg(F.first("kept").alias("kept"), F.count("*").alias("n")).checkpoint()
+    # The row travels as one column, so that no name of its own can clash with the key's.
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col("doc_id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")).alias("key"))
+    rest = rows.join(shared.where("not kept or n > 1"), "key", "left_anti")
+    repeated = shared.where("kept and n > 1")
+    if not repeated.isEmpty():
+        rest = rest.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return rest.select("row.*")
