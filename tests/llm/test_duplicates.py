@@ -104,6 +104,25 @@ def test_near_copies_match_brute_force(spark):
     assert neardup.drop_near_duplicates(docs, 3, 85).columns == docs.columns
 
 
+def test_family_without_its_original(spark):
+    # Made up: copies of one absent text, each with other changes, most of them just too far from each other.
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for _ in range(1000):
+        copy = base[:]
+        for at in rng.sample(range(200), 10):
+            copy[at] = f"x{rng.randrange(10 ** 9)}"
+        texts.append(" ".join(copy))
+    sets, group = [set(t.split()) for t in texts], [*range(len(texts))]
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = neardup.group_near_duplicates(_docs(spark, enumerate(texts)), width=1, percent=85).collect()
+    assert [r.component_id for r in sorted(found)] == group
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40) if i != 20], "a long, b long")
     found = {r.id: r.component_id for r in neardup.smallest_reachable(links).collect()}

@@ -1,15 +1,15 @@
 """Near duplicates by one-permutation MinHash, banded buckets and star-shaped candidates.
 
 Texts with the same shingles first become one class, so copies cost nothing
-further. Classes that share a bucket are not paired with each other: each is
-compared with the bucket's centre only, the class that meets most others in
+further. Classes that share a bucket are not all paired with each other: each is
+first compared with the bucket's centre, the class that meets most others in
 all its buckets together. In a family of edited copies that is the text they
 were made from, which nearly every link of the family touches.
 
-A class just too far from its centre may still be close to another member. Both
-must then differ from the centre in some of the same shingles, so a second star
-joins, for each such difference, the classes that have it. Every candidate is
-confirmed on whole shingle sets.
+A class just too far from its centre may still be close to another member. What
+the stars leave apart in a bucket is therefore compared pair by pair, so the
+groups are those that comparing all pairs of every bucket would give. Every link
+is confirmed on whole shingle sets.
 """
 
 from __future__ import annotations
@@ -18,34 +18,44 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripaudit.llm.columns import let
 from tripaudit.llm.shingles import band_keys, shingle_set
 from tripaudit.session import shared_dir
 
+#: Classes on each side of a tile in which all pairs are compared.
+BLOCK = 256
+
+
+def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Identifier, digest of the text, and text: the first two tell a document."""
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"),
+                       F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
     """Per document: size and digest of its shingle set, and its buckets."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py(), width) for t in batch.column(1)]
+            sets = [shingle_set(t.as_py(), width) for t in batch.column(2)]
             # Two sums over all hashes tell sets apart as surely as a 128-bit digest.
             sums = [(int(s.sum(dtype=np.uint64)), int((s * (s | np.uint64(1))).sum(dtype=np.uint64)))
                     for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([f"{a:016x}{b:016x}" for a, b in sums]),
                  pa.array([band_keys(s).view(np.int64) if len(s) else [] for s in sets],
                           pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "buckets"])
+                names=["doc_id", "text_key", "n_shingles", "digest", "buckets"])
 
     return docs.mapInArrow(
-        sign, "doc_id long, n_shingles long, digest string, buckets array<long>")
+        sign, "doc_id long, text_key long, n_shingles long, digest string, buckets array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """The whole shingle set of each document."""
+    """The whole shingle set of each text; ``docs`` has ``id, text``."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
@@ -57,14 +67,13 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(shingle, "id long, shingles array<long>")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add to pairs ``a, b`` both sets and their overlap, and whether they are linked."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose sets overlap enough."""
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y")).cast("long")
-    either = F.size("x") + F.size("y") - F.col("both")
-    return pairs.join(y, "b").join(x, "a").withColumn("both", both) \
-        .withColumn("either", either).withColumn("linked", 100 * F.col("both") >= percent * either)
+    enough = let(F.size(F.array_intersect("x", "y")).cast("long"), lambda both:
+                 100 * both >= percent * (F.size("x") + F.size("y") - both))
+    return pairs.join(y, "b").join(x, "a").where(enough).select("a", "b")
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -79,25 +88,59 @@ def _stars(members: DataFrame) -> DataFrame:
         .where("a != b").distinct()
 
 
-def _second_stars(compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs for the classes that miss their centre narrowly.
-
-    If ``b`` is linked with a class that is linked with the centre, the
-    triangle inequality of the Jaccard distance bounds its own distance. Among
-    the classes that share a difference, the one nearest to the centre leads.
+def _overlaps(rows: np.ndarray, values: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Shared values of each row of ``x`` with each of ``y``; value ``i`` is in row ``rows[i]``."""
+    _, code, count = np.unique(values, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(count[code] > 1)
+    shared = shared[np.argsort(code[shared], kind="stable")]
+    place = np.cumsum(np.diff(code[shared], prepend=-1) > 0) - 1
+    both = np.zeros((len(x), len(y)), np.int64)
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+        low, high = np.searchsorted(place, [start, start + 4096])
+        held = np.zeros((len(x) + len(y), int(place[high - 1]) + 1 - start), np.float32)
+        held[rows[shared[low:high]], place[low:high] - start] = 1
+        both += (held[x] @ held[y].T).astype(np.int64)
+    return both
+
+
+def _links_left(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members ``b`` of one star ``a`` in different groups, by comparing all such pairs.
+
+    Classes that share a bucket are members of its centre's star. In each star
+    the largest group is not compared with itself, so a family that is already
+    joined costs little. Large stars are cut into tiles, each of them two blocks
+    of about ``BLOCK`` classes, that may lie on different machines.
     """
-    near = F.col("both") * 100 >= F.col("either") * (2 * percent - 100)
-    late = compared.where(near & ~F.col("linked"))
-    centres = late.select("a").distinct()
-    edits = compared.where(near).join(centres, "a", "left_semi").select(
-        "a", "b", "linked",
-        F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("edits"))
-    edits = edits.select("a", "b", "linked", F.size("edits").alias("n"),
-                         F.explode("edits").alias("edit"))
-    lead = edits.groupBy("a", "edit").agg(F.min(F.struct("n", "b")).alias("lead"),
-                                          F.count("*").alias("members")).where("members > 1")
-    return edits.where(~F.col("linked")).join(lead, ["a", "edit"]) \
-        .select(F.col("lead.b").alias("a"), "b").where("a != b").distinct()
+    placed = stars.select(F.col("a").alias("star"), F.col("b").alias("id")).join(groups, "id", "left").select(
+        "star", "id", F.coalesce("component_id", "id").alias("group"))
+    mixed = placed.groupBy("star").agg(
+        F.mode("group").alias("most"), F.count("*").alias("n"), F.min("group").alias("low"),
+        F.max("group").alias("high")).where("low < high")
+    placed = placed.join(mixed.select("star", "most", "n"), "star")
+    outside = placed.where("group != most").groupBy("star").agg(F.count("*").alias("m"))
+    own = F.pmod(F.xxhash64("id"), F.lit(2 ** 31))
+    tall, wide = (F.ceil(F.col(c) / BLOCK) for c in "mn")
+    placed = placed.join(outside, "star").join(sets, "id")
+    rows = placed.where("group != most").select(
+        "star", (own % tall).alias("i"), F.explode(F.sequence(F.lit(0), wide - 1)).alias("j"),
+        F.lit(True).alias("row"), "id", "group", "shingles")
+    columns = placed.select(
+        "star", F.explode(F.sequence(F.lit(0), tall - 1)).alias("i"), (own % wide).alias("j"),
+        F.lit(False).alias("row"), "id", "group", "shingles")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        row, ids, group = (tile[c].to_numpy() for c in ("row", "id", "group"))
+        x, y = np.flatnonzero(row), np.flatnonzero(~row)
+        held = tile["shingles"].combine_chunks()
+        size = held.value_lengths().to_numpy()
+        both = _overlaps(np.repeat(np.arange(len(ids)), size), held.flatten().to_numpy(), x, y)
+        linked = 100 * both >= percent * (size[x][:, None] + size[y] - both)
+        a, b = np.nonzero(linked & (group[x][:, None] != group[y]))
+        # One link of a class with each other group is enough.
+        one = np.unique(np.column_stack([a, group[y][b]]), axis=0, return_index=True)[1]
+        return pa.table({"a": ids[x][a[one]], "b": ids[y][b[one]]})
+
+    return rows.union(columns).groupBy("star", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -131,6 +174,38 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("id"), F.col("a").alias("component_id"))
 
 
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """One row per row of ``_keyed``: its shingle count, its group, and whether it stays."""
+    shared_dir(docs.sparkSession)
+    signed = _signatures(docs, width).checkpoint()
+    lead = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    # Numbered in the order of their leading documents, so the smallest class leads a group.
+    classes = signed.where("n_shingles > 0").groupBy("digest", "n_shingles") \
+        .agg(F.min(lead).alias("lead"), F.first("buckets").alias("buckets")) \
+        .orderBy("lead", "digest").withColumn("id", F.monotonically_increasing_id()).checkpoint()
+
+    pairs = _stars(classes.select(F.explode("buckets").alias("bucket"), "id")).checkpoint()
+    wanted = classes.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id") \
+        .select("id", F.struct("lead.doc_id", "lead.text_key").alias("key"))
+    texts = docs.select(F.struct("doc_id", "text_key").alias("key"), "text").join(wanted, "key")
+    sets = _sets(texts.select("id", "text").dropDuplicates(["id"]), width).checkpoint()
+    groups = smallest_reachable(_linked(pairs, sets, percent))
+    rest = _links_left(pairs, groups, sets, percent).distinct().checkpoint()
+    if not rest.isEmpty():
+        groups = smallest_reachable(rest.union(groups.select("component_id", "id")))
+
+    first = classes.select(F.col("id").alias("component_id"), F.col("lead").alias("first"))
+    moved = groups.join(first, "component_id").select("id", "first")
+    led = classes.join(moved, "id", "left").select(
+        "digest", "n_shingles", F.coalesce("first", "lead").alias("lead"))
+    alone = F.col("lead").isNull()  # a text without words
+    return signed.drop("buckets").join(led, ["digest", "n_shingles"], "left").select(
+        "doc_id", "text_key", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("lead.doc_id")).alias("component_id"),
+        (alone | F.col("lead.doc_id").eqNullSafe(F.col("doc_id"))
+         & (F.col("lead.text_key") == F.col("text_key"))).alias("kept"))
+
+
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its shingle count, its group, and whether it is the one to keep.
@@ -138,31 +213,10 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     Texts are linked when their sets of ``width``-word shingles overlap by at
     least ``percent`` of their union. ``component_id`` is the smallest
     identifier reachable over links. A text without words is linked with
-    nothing; a document without identifier joins a group but never leads one.
+    nothing; a document without identifier leads a group only if no member has
+    one. Different texts that share an identifier are documents of their own.
     """
-    shared_dir(docs.sparkSession)
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = _signatures(docs, width).checkpoint()
-    some = signed.where("n_shingles > 0")
-    first = some.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"),
-                                                     F.first("buckets").alias("buckets"))
-    first = first.where("class_id is not null").checkpoint()
-
-    pairs = _stars(first.select(F.explode("buckets").alias("bucket"),
-                                F.col("class_id").alias("id"))).checkpoint()
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _sets(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width) \
-        .checkpoint()
-    compared = _compared(pairs, sets, percent)
-    late = _compared(_second_stars(compared, percent), sets, percent)
-    links = compared.where("linked").select("a", "b").union(late.where("linked").select("a", "b"))
-
-    classes = first.select("digest", "n_shingles", "class_id").join(
-        smallest_reachable(links).withColumnRenamed("id", "class_id"), "class_id", "left")
-    leader = F.coalesce("component_id", "class_id", "doc_id")
-    return signed.drop("buckets").join(classes, ["digest", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", leader.alias("component_id"),
-        leader.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return _grouped(_keyed(docs, doc_id, text), width, percent).drop("text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
