@@ -123,6 +123,13 @@ def test_family_without_its_original(spark):
     assert [r.component_id for r in sorted(found)] == group
 
 
+def test_near_copies_with_shared_or_missing_identifiers(spark):
+    x, y, z = (" ".join(f"{c}{i}" for i in range(100)) for c in "xyz")
+    docs = _docs(spark, [(5, x), (5, y), (2, y + " end"), (None, z), (None, z + " end"), (None, None)])
+    rest = [(r.doc_id, (r.text or "-")[0]) for r in neardup.drop_near_duplicates(docs).collect()]
+    assert sorted(rest, key=str) == sorted([(5, "x"), (2, "y"), (None, "z"), (None, "-")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40) if i != 20], "a long, b long")
     found = {r.id: r.component_id for r in neardup.smallest_reachable(links).collect()}

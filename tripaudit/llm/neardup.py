@@ -220,6 +220,13 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without the further members of any group; all columns stay."""
-    gone = group_near_duplicates(docs, width=width, percent=percent).where("not kept")
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents without the further members of any group; all columns stay.
+
+    Rows that repeat both identifier and text stay or go together.
+    """
+    gone = _grouped(_keyed(docs, "doc_id", "text"), width, percent).where("not kept") \
+        .select(F.struct("doc_id", "text_key").alias("key"))
+    # The row travels as one column, so that no name of its own can clash with the key's.
+    rows = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("key"))
+    return rows.join(gone, "key", "left_anti").select("row.*")
