@@ -261,9 +261,16 @@ def identify_languages(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return predict(docs.drop("lang"), model, folder=folder).drop("text")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.5,
-                    folder: str | None = None) -> DataFrame:
-    """The documents whose language can be told; all columns stay as they are."""
-    model = train(docs, folder=folder)
+def keep_identified(docs: DataFrame, least_score: float = 0.5, folder: str | None = None,
+                    model: dict[str, np.ndarray] | None = None) -> DataFrame:
+    """The documents whose language can be told; all columns stay as they are.
+
+    Without a ``model`` from ``train``, one is trained on the labels in
+    ``docs``. If there are none either, no language is known, and every text
+    that has a letter is kept.
+    """
+    model = train(docs, folder=folder) if model is None else model
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     names = docs.columns
     return predict(docs, model, folder=folder).where(F.col("score") >= least_score).select(names)
