@@ -3,7 +3,8 @@
 Every block of text passes points for its length and commas to the elements
 around it, in full to the nearest and less to those further out. An element's
 points are discounted by the share of its text that sits in links. The best
-element is the article, together with those of its siblings that read like it.
+element is the article, together with its siblings, unless they are mostly links.
+Beside an element marked as the article, only siblings that score well are kept.
 Parts that say what they are (menus, footers, adverts, comments and the like)
 are left out before anything is scored.
 """
@@ -165,9 +166,12 @@ class Page(HTMLParser):
         while around and around.tag not in ("article", "main"):
             around = around.parent
         best = around or best
+        least = 0.2 * best.score if around else 0  # a marked article says itself what it holds
+        while not around and best.parent and (best.parent.first, best.parent.last) == (best.first, best.last):
+            best = best.parent  # a mere wrapper, whose siblings are meant
         kept = [e for e in self.elements if e is best or e.parent is best.parent and e.parent
                 and e.linked * 3 <= e.chars
-                and (e.tag in PARAGRAPHS or e.score >= 0.2 * best.score)]
+                and (e.tag in PARAGRAPHS or e.score >= least)]
         blocks = sorted({i for e in kept for i in range(e.first, e.last)})
         return " ".join(self.blocks[i] for i in blocks)
 
