@@ -2,7 +2,8 @@
 
 Found are e-mail addresses, phone numbers, card and account numbers, IP
 addresses, secrets given to a named key, and names of people behind a title or
-made of a known given name and a surname. Every surrogate depends on a secret
+made of a known given name and a surname; the words of these names are then
+replaced wherever else the text has them. Every surrogate depends on a secret
 key and the value alone, so a value reads the same wherever it occurs.
 
 Distinct values stay distinct. Numbers and addresses go through a keyed
@@ -34,12 +35,52 @@ NAMES = {
     ("cyrillic", "s"): "Бондаренко Гончаренко Коваленко Лысенко Марченко Петренко Сидоренко "
                        "Ткаченко Шевченко Юрченко",
 }
-TITLES = {"f": "Mrs Ms Miss Frau Señora Sra Madame Mme Госпожа", "m": "Mr Herr Señor Sr Monsieur Господин"}
+TITLES = {"f": "Mrs Ms Miss Frau Señora Sra Madame Mme Госпожа", "m": "Mr Herr Señor Sr Monsieur Господин",
+          "any": "Dr Prof Professor Doctor Doktor Доктор Профессор"}
+#: Further given names by which people are found.
+GIVEN = {
+    "f": "Abigail Adriana Agnes Aisha Alexandra Alicia Alison Amanda Amelia Amy Ana Andrea Angela Angelina Anita "
+         "Ann Anne Annette Antonia Ashley Astrid Audrey Barbara Beatrice Bernadette Beth Betty Birgit Brenda "
+         "Brigitte Camila Carla Carmen Carol Caroline Catherine Cecilia Charlotte Chloe Christina Christine Claire "
+         "Claudia Cynthia Deborah Denise Diana Diane Donna Doris Dorothy Edith Eleanor Elisabeth Elizabeth Ellen "
+         "Emily Erika Esther Eva Evelyn Fatima Florence Frances Francesca Gabriela Gloria Hannah Heather Heidi "
+         "Helga Inés Irene Isabel Isabella Jacqueline Jane Janet Janice Jean Jennifer Jessica Joan Joanna Josephine "
+         "Joyce Judith Judy Julie Karen Karin Katharina Katherine Kathleen Kelly Kimberly Laila Lena Linda Lisa Lucía "
+         "Lucy Madison Margaret Margarita Marie Marilyn Marion Marta Mary Megan Melissa Mia Michelle Monica "
+         "Monika Nadia Nancy Natalie Natasha Nicole Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca "
+         "Renate Rosa Ruth Sabine Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone Sophia Sophie Stephanie "
+         "Susan Susanne Sylvia Tanya Theresa Ursula Valentina Vanessa Veronica Victoria Virginia Wendy Yolanda "
+         "Yvonne Zoe Александра Анастасия Валентина Виктория Галина Екатерина Людмила Марина Надежда Наталья Юлия",
+    "m": "Aaron Abdul Adam Adrian Ahmed Alan Alejandro Alexander Ali Andreas Andrew André Andy Anthony Antonio "
+         "Arthur Benjamin Bernard Bernd Brandon Brian Bruce Bruno Carl Charles Christian Christopher Craig David Dennis "
+         "Diego Dieter Dietrich Donald Douglas Dylan Edgar Eduardo Enrique Eric Ernest Ethan Eugene Fernando "
+         "Francisco François Frank Franz Frederick Gabriel Gary Gerald Gerhard Gregory Günter Hans Harold Harry "
+         "Hassan Heinz Helmut Howard Hugo Ian Ibrahim Jack Jacob Jacques Jason Javier Jeffrey Jeremy Jerry Joe "
+         "Johann Jonathan Jorge Joseph José Joshua Juan Justin Jürgen Karl Keith Kenneth Kevin Klaus Kurt Lars "
+         "Lawrence Leon Liam Louis Lucas Luis Lukas Manuel Marco Marcus Mario Mark Markus Matthew Max Michael "
+         "Michel Miguel Mike Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Noah Oliver Otto Pablo Patrick Pedro "
+         "Philip Philippe Pierre Rafael Raj Ralph Raymond Ricardo Richard Roger Roland Ronald Roy Russell Ryan "
+         "Samuel Scott Sean Sebastian Sergio Simon Stefan Stephen Steven Terry Theodore Tim Timothy Tom Uwe "
+         "Victor Vincent Walter Werner William Wolfgang Zachary Александр Андрей Антон Владимир Евгений Игорь "
+         "Константин Максим Юрий",
+}
+
+
+def _any_of(words: set[str]) -> str:
+    """A pattern of all words by their shared beginnings, so that a mismatch shows early."""
+    rest: dict[str, set[str]] = {}
+    for word in words:
+        rest.setdefault(word[:1], set()).add(word[1:])
+    return "(?:" + "|".join(letter + ("" if ends == {""} else _any_of(ends))
+                            for letter, ends in sorted(rest.items(), reverse=True)) + ")"
+
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 _TITLE = "|".join(" ".join(TITLES.values()).split())
-_GIVEN = "|".join(" ".join(v for (_, kind), v in NAMES.items() if kind != "s").split())
+_KNOWN = {kind: {*" ".join([more, *(v for (_, k), v in NAMES.items() if k == kind)]).split()}
+          for kind, more in GIVEN.items()}
+_GIVEN = _any_of(_KNOWN["f"] | _KNOWN["m"])
 _IP = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 #: What is replaced. The parts tell themselves apart by their shape.
 ENTITY = "|".join([
@@ -52,7 +93,7 @@ ENTITY = "|".join([
     r"(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
     r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\d)",
-    rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
+    rf"(?<!\p{{L}})(?:(?:{_TITLE})\.? )++{_NAME}(?: {_NAME})?",
     rf"(?<!\p{{L}})(?:{_GIVEN}) {_NAME}",
 ])
 
@@ -133,15 +174,15 @@ def _people(found: Column) -> Column:
 
     def words(e: Column) -> Column:
         titled = F.regexp_extract(e, rf"^({_TITLE})\.? ", 1)
-        parts = F.split(F.regexp_replace(e, rf"^(?:{_TITLE})\.? ", ""), " ")
-        lists = {k: F.array(*map(F.lit, " ".join(v for (_, g), v in NAMES.items() if g == k).split()))
-                 for k in "fm"}
-        gender = F.when(titled.isin(*TITLES["f"].split()), "f").when(titled != "", "m")
+        parts = F.split(F.regexp_replace(e, rf"^(?:(?:{_TITLE})\.? )+", ""), " ")
+        # Behind a title that tells no gender, an unknown name gets one that fits either.
+        gender = F.when(titled.isin(*TITLES["f"].split()), "f").when(
+            titled.isin(*TITLES["m"].split()), "m").otherwise("s")
+        known = {kind: f"^{_any_of(names)}$" for kind, names in _KNOWN.items()}
         return F.transform(parts, lambda w, i: F.struct(
             w.alias("word"), F.when(w.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin").alias("script"),
-            F.when((i > 0) | (F.size(parts) == 1) & ~F.array_contains(lists["f"], w)
-                   & ~F.array_contains(lists["m"], w), "s")
-            .when(F.array_contains(lists["f"], w), "f").when(F.array_contains(lists["m"], w), "m")
+            F.when((i > 0) | (F.size(parts) == 1) & ~w.rlike(known["f"]) & ~w.rlike(known["m"]), "s")
+            .when(w.rlike(known["f"]), "f").when(w.rlike(known["m"]), "m")
             .otherwise(gender).alias("kind")))
 
     named = F.flatten(F.transform(by_title, words))
@@ -192,13 +233,22 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text",
     """
     secret = F.lit(key)
 
+    def new_name(word: Column) -> Column:
+        return F.coalesce(F.get(F.filter("renamed", lambda r: r["word"] == word), F.lit(0))["new"], word)
+
+    def renamed_in(part: Column) -> Column:
+        """Text between entities, with the names that the text's entities hold replaced."""
+        mentions = F.transform(F.regexp_extract_all(part, F.col("names"), F.lit(0)), new_name)
+        return F.array_join(F.flatten(F.zip_with(
+            F.split(part, F.col("names"), -1), mentions,
+            lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
     def surrogate(e: Column) -> Column:
         return F.when(e.contains("@"), _mail(e, secret)) \
             .when(e.rlike("[=:]"), _secret(e, secret)) \
             .when(e.rlike(f"^{_OCTET}(?:\\.{_OCTET}){{3}}$"), _address(e, secret)) \
             .when(e.rlike(r"\d"), _digits(e, secret)) \
-            .otherwise(F.array_join(F.transform(F.split(e, " "), lambda w: F.coalesce(
-                F.get(F.filter("renamed", lambda r: r["word"] == w), F.lit(0))["new"], w)), " "))
+            .otherwise(F.array_join(F.transform(F.split(e, " "), new_name), " "))
 
     # The row travels as one column, so that no name of its own can clash with a step's.
     out = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"),
@@ -207,10 +257,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text",
     out = out.withColumn("people", F.when(some, _people(F.col("found"))))
     out = out.withColumn("renamed", F.when(F.size("people") > 0, _renamed(F.col("people"), secret)))
     out = out.withColumn("new", F.when(some, F.transform("found", surrogate)))
-    between = F.split("text", ENTITY, -1)
+    # Backwards, so that a double name comes before its first part.
+    words = F.reverse(F.array_sort(F.transform("people", lambda p: p["word"])))
+    out = out.withColumn("names", F.when(F.size("people") > 0, F.concat(
+        F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])"))))
+    out = out.withColumn("between", F.when(some, F.split("text", ENTITY, -1)))
+    mentions = F.when(F.col("names").isNotNull(), F.aggregate(
+        "between", F.lit(0), lambda n, part: n + F.regexp_count(part, F.col("names")))).otherwise(0)
+    between = F.when(F.col("names").isNotNull(), F.transform("between", renamed_in)).otherwise(F.col("between"))
     joined = F.array_join(F.flatten(F.zip_with(
         between, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     return out.select(
         *(F.when(some, joined).otherwise(F.col("text")).alias(c) if c == text
           else F.col("row")[c].alias(c) for c in docs.columns if c != found),
-        F.greatest(F.size("found"), F.lit(0)).cast("long").alias(found))
+        (F.greatest(F.size("found"), F.lit(0)) + mentions).cast("long").alias(found))
