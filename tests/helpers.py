@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("yellow_trips", "green_trips", "weather_payloads", "listing_pages")
+TABLES = ("yellow_trips", "green_trips", "weather_payloads", "listing_pages", "meter_messages")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

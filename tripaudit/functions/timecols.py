@@ -47,3 +47,18 @@ def in_months(ts: Column, years: Iterable[int], first_month: int, last_month: in
     ranges = [(ts >= ntz_literal(y, first_month)) & (ts < month_start_after(y, last_month))
               for y in sorted(set(years))]
     return reduce(lambda a, b: a | b, ranges)
+
+
+def microseconds(ts: Column) -> Column:
+    """Microseconds from the start of 1970 to a wall-clock timestamp."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal(1970, 1), ts)
+
+
+def next_full_minute(ts: Column) -> Column:
+    """Number, counted from 1970, of the first full minute at or after ``ts``."""
+    return F.ceil(microseconds(ts) / F.lit(6e7))
+
+
+def at_minute(number: Column) -> Column:
+    """The timestamp of a full minute counted from 1970."""
+    return F.timestamp_add("MINUTE", number.cast("int"), ntz_literal(1970, 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripaudit.operators import border as border_ops
+from tripaudit.operators import occupancy
 from tripaudit.operators import zone as ops
 from tripaudit.params import DEFAULT
 from tripaudit.plans.common import process, processed_all, processed_target
@@ -177,3 +178,17 @@ SURCHARGE_BY_ROUTE_SQL = (
     f"CAST(count(*) FILTER (WHERE congestion_surcharge <= 0) AS BIGINT) AS unpaid_trips, "
     f"CAST(count(*) FILTER (WHERE congestion_surcharge > 0) AS DOUBLE) * 100.0 / count(*) "
     f"AS compliance_rate FROM zone GROUP BY ALL")
+
+
+def trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """Trips under way in the zone at every minute, to see how full its streets are."""
+    return occupancy.trips_under_way(zone_trips(spark, root))
+
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH {TARGET_PROCESSED_CTES}, {ZONE_CTE},
+minutes AS (
+  SELECT unnest(generate_series(time_bucket(INTERVAL 1 minute, pickup_time), dropoff_time, INTERVAL 1 minute)) AS minute,
+         pickup_time, dropoff_time FROM zone WHERE dropoff_time > pickup_time)
+SELECT minute, CAST(count(*) AS BIGINT) AS trips FROM minutes
+WHERE pickup_time <= minute AND minute < dropoff_time GROUP BY minute"""

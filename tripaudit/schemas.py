@@ -137,3 +137,17 @@ LISTING_PAGES = _struct([
 
 # The JSON we read out of a weather answer; everything else in it is ignored.
 WEATHER_BODY = "daily struct<time: array<string>, precipitation_sum: array<string>>"
+
+# Charges and refunds as meters send them; a refund has negative amounts.
+METER_MESSAGES = _struct([
+    ("message_id", _L),
+    ("sent_at", _TS),
+    ("vendor_id", _L),
+    ("pickup_loc", _L),
+    ("dropoff_loc", _L),
+    ("pickup_time", _TS),
+    ("dropoff_time", _TS),
+    ("trip_distance", _D),
+    ("fare_amount", _D),
+    ("total_amount", _D),
+])
