@@ -7,10 +7,10 @@ what the query returns; here both run over the same sample tables.
 import pytest
 
 from helpers import assert_same_as_sql
-from tripaudit.plans import fraud, ingest, jobs, meters, studies, trends, weather, zone
+from tripaudit.plans import fraud, incremental, ingest, jobs, meters, studies, trends, weather, zone
 from tripaudit.streaming import jobs as streams
 
-MODULES = [fraud, ingest, jobs, meters, studies, trends, weather, zone, streams]
+MODULES = [fraud, incremental, ingest, jobs, meters, studies, trends, weather, zone, streams]
 
 
 def _pairs():

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripaudit.functions.money import percent
@@ -99,6 +99,23 @@ def toll_compliance(zone: DataFrame, fee: str = "cbd_congestion_fee") -> DataFra
             .withColumn("toll_rate", percent(F.col("toll_charged"), F.col("total_zone_trips"))))
 
 
+def compliance_alarms(daily: DataFrame, drop: float = 5.0, days: int = 7) -> DataFrame:
+    """First dates of each stretch in which a fleet's compliance is down.
+
+    ``daily`` has ``taxi_type, date, trips, paid``, one row a day. Compliance is
+    down if its rate is at least ``drop`` points below that of the ``days``
+    before, taken together. A day without trips, or with none before it, isn't.
+    """
+    in_order = Window.partitionBy("taxi_type").orderBy(F.unix_date("date"))
+    before = in_order.rangeBetween(-days, -1)
+    low = F.coalesce(F.col("usual_rate") - F.col("compliance_rate") >= drop - 1e-9, F.lit(False))
+    return (daily.withColumn("compliance_rate", percent(F.col("paid"), F.col("trips")))
+            .withColumn("usual_rate", percent(F.sum("paid").over(before), F.sum("trips").over(before)))
+            .withColumn("low", low)
+            .withColumn("goes_on", F.coalesce(F.max("low").over(in_order.rangeBetween(-1, -1)), F.lit(False)))
+            .where("low and not goes_on").select("taxi_type", "date", "compliance_rate", "usual_rate"))
+
+
 MEASURES = ("trips", "avg_speed", "avg_fare", "avg_tip")
 
 

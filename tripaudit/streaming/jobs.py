@@ -71,11 +71,13 @@ def _append_rows(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = (
     _run(writer.start(f"{folder}/out"))
 
 
-def _rewrite_result(result: DataFrame, folder: str) -> None:
+def _rewrite_result(counts: DataFrame, folder: str,
+                    result: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> None:
+    """Write what ``result`` makes of all counts so far, anew with every batch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_small(batch, f"{folder}/out")
+        write_small(result(batch), f"{folder}/out")
 
-    _run(result.writeStream.outputMode("complete")
+    _run(counts.writeStream.outputMode("complete")
          .option("checkpointLocation", f"{folder}/_checkpoint")
          .foreachBatch(write_batch).trigger(availableNow=True).start())
 
@@ -132,6 +134,23 @@ def stream_zone_compliance(spark: SparkSession, root: str) -> DataFrame:
                              percent(F.col("compliant_trips"), F.col("total_zone_trips")))
 
 
+def stream_compliance_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """One alarm per fleet whenever compliance in the zone drops below that of the week before.
+
+    The state is one pair of counts for each day and fleet. With every batch
+    the alarms are worked out anew from all days, so a late record can still
+    raise one or take it back, and a restart neither loses nor repeats any.
+    """
+    def watch(trips: DataFrame, folder: str) -> None:
+        daily = zone_ops.zone_trips(trips, DEFAULT.zone_ids).groupBy(
+            "taxi_type", F.to_date("pickup_time").alias("date")).agg(
+            F.count(F.lit(1)).alias("trips"), F.count(F.when(F.col("congestion_surcharge") > 0, 1)).alias("paid"))
+        _rewrite_result(daily, folder, zone_ops.compliance_alarms)
+
+    return _by_fleet(spark, root, "compliance_alarms",
+                     "taxi_type string, date date, compliance_rate double, usual_rate double", watch)
+
+
 # Reference SQL (DuckDB) of each stream's final result once all input arrived.
 STREAM_CLASSIFY_TRIPS_SQL = f"WITH {ALL_PROCESSED_CTES} SELECT * FROM processed"
 STREAM_FRAUD_ALERTS_SQL = f"WITH {ALL_PROCESSED_CTES} SELECT * FROM processed WHERE is_fraud = 1"
@@ -144,3 +163,15 @@ STREAM_ZONE_COMPLIANCE_SQL = (
     f"CAST(count(*) FILTER (WHERE congestion_surcharge > 0) AS DOUBLE) * 100.0 / count(*) "
     f"AS compliance_rate FROM clean WHERE pickup_loc IN ({ZONE_LIST_SQL}) "
     f"OR dropoff_loc IN ({ZONE_LIST_SQL}) GROUP BY ALL")
+STREAM_COMPLIANCE_ALARMS_SQL = f"""
+WITH {ALL_PROCESSED_CTES},
+daily AS (
+  SELECT taxi_type, CAST(pickup_time AS DATE) AS date, count(*) AS trips,
+         count(*) FILTER (WHERE congestion_surcharge > 0) AS paid
+  FROM clean WHERE pickup_loc IN ({ZONE_LIST_SQL}) OR dropoff_loc IN ({ZONE_LIST_SQL}) GROUP BY ALL),
+rates AS (
+  SELECT d.taxi_type, d.date, any_value(d.paid) * 100.0::DOUBLE / any_value(d.trips) AS compliance_rate,
+         sum(w.paid) * 100.0::DOUBLE / sum(w.trips) AS usual_rate
+  FROM daily d JOIN daily w ON w.taxi_type = d.taxi_type AND d.date - w.date BETWEEN 1 AND 7 GROUP BY d.taxi_type, d.date),
+low AS (SELECT * FROM rates WHERE usual_rate - compliance_rate >= 5 - 1e-9)
+SELECT * FROM low l WHERE NOT EXISTS (SELECT * FROM low p WHERE p.taxi_type = l.taxi_type AND p.date = l.date - 1)"""
