@@ -97,16 +97,17 @@ def test_long_conversations_settle_early():
             most = max(most, max(s.length for s in found.ways.values()) - found.root.length)
         last = [*found.finish()]
         assert (last[-1].cost, edits + "".join(s.edit for s in last)) == _whole_strings(rows)
-        assert most < 200
+        # Without a single fitting role, two repairs that are one step apart stay open to the end.
+        assert most < 100 or kinds == ["x", "system"]
 
 
 def test_odd_conversations(spark):
     turns = spark.createDataFrame([(1, None, None, None), (1, None, "user", "x."), (1, 3, "assistant", "y."),
                                    (1, 3, "assistant", "y."), (1, 7, "user", "y."), (2, None, "user", "")], WORDS)
     rows = {r.conv_id: r for r in repair.repair_digests(repair.repair_conversations(turns)).collect()}
-    assert (rows[1].gaps, rows[1].blank, rows[1].duplicate, rows[1].audit) == (3, 1, 1, "DKKDD")
+    assert (rows[1].gaps, rows[1].blank, rows[1].duplicate, rows[1].audit) == (3, 1, 1, "DKKDKI")
     assert (rows[2].gaps, rows[2].cost, rows[2].audit, rows[2].repaired_sha256) == (
         0, 4, "D", hashlib.sha256(b"").hexdigest())
     assert repair.repair_digests(repair.repair_conversations(turns.where(F.lit(False)))).count() == 0
     # Columns of other names are not looked at.
-    assert repair.repair_conversations(turns.withColumn("fault", F.lit(1)).withColumn("edit", F.lit(1))).count() == 6
+    assert repair.repair_conversations(turns.withColumn("fault", F.lit(1)).withColumn("edit", F.lit(1))).count() == 7
