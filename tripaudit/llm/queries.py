@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripaudit.llm import (bpe, exactdup, html, langid, licenses, neardup, packing, pii, quality)
+from tripaudit.llm import (bpe, exactdup, html, langid, licenses, neardup, packing, pii, quality, toxicity)
 
 #: Spark setting that holds the secret key of surrogates. Set it: with the
 #: default, anyone can work out which surrogate belongs to a value.
@@ -59,3 +59,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.packed_pieces(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic."""
+    return toxicity.judge_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
