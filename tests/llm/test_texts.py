@@ -105,7 +105,7 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert parts, new
     john, smith, anna, smith2, mail, *_, smith3, mail2 = parts.groups()
     assert smith == smith2 == smith3 != "Smith" and mail == mail2 == rows[1].text
-    assert john in pii.NAMES["latin", "m"] and anna in pii.NAMES["latin", "f"]
+    assert john.endswith(tuple(pii.ENDINGS["latin", "m"].split())) and anna.endswith("a")
     assert rows[0].n_entities == 9 and rows[0].found == "own"
     assert [rows[i + 2].text for i in range(len(ODD))] == ODD
     other = pii.replace_personal_data(docs, "other key").where("doc_id = 0").first()

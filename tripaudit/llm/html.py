@@ -12,7 +12,8 @@ are left out before anything is scored.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,6 +40,10 @@ ARTICLE = set("article content main post entry story text body page".split())
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
         "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+#: What a head may hold; anything else ends it, as its end tag can be left out.
+IN_HEAD = set("html head title base meta link script style noscript template".split())
+#: Elements whose tags may close themselves.
+FOREIGN = {"svg", "math"}
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -60,10 +65,10 @@ def is_aside(tag: str, attrs: dict[str, str | None]) -> bool:
 
 
 class Element:
-    __slots__ = ("tag", "parent", "first", "last", "chars", "linked", "points")
+    __slots__ = ("tag", "parent", "first", "last", "chars", "linked", "points", "muted")
 
-    def __init__(self, tag: str, parent: Element | None, first: int, chars: int, linked: int):
-        self.tag, self.parent, self.first, self.last = tag, parent, first, first
+    def __init__(self, tag: str, parent: Element | None, first: int, chars: int, linked: int, muted: bool = False):
+        self.tag, self.parent, self.first, self.last, self.muted = tag, parent, first, first, muted
         self.chars, self.linked, self.points = chars, linked, 0.0
 
     @property
@@ -72,16 +77,22 @@ class Element:
 
 
 class Page(HTMLParser):
-    """Reads a page into blocks of text and the scored elements that hold them."""
+    """Reads a page into blocks of text and the scored elements that hold them.
+
+    Parts that don't belong to the article are muted. They are elements like
+    any other, so they end where HTML says, also if their end tag is left out.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[str] = []
         self.open = [Element("#page", None, 0, 0, 0)]
+        #: Where in ``open`` the elements of each tag stand, and those that are not inline.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.outer = [0]
         self.elements: list[Element] = []
         self.parts: list[str] = []
-        self.chars = self.linked = self.links = 0
-        self.muted: list[str] = []
+        self.chars = self.linked = self.links = self.muted = 0
         self.feed(html)
         self.close()
         self._pop(0)
@@ -92,7 +103,7 @@ class Page(HTMLParser):
         if not text:
             return
         self.blocks.append(text)
-        at = next(e for e in reversed(self.open) if e.tag not in INLINE)
+        at = self.open[self.outer[-1]]
         if at.tag in PARAGRAPHS and at.parent:
             at = at.parent
         points, share = 1 + text.count(",") + min(len(text) / 100, 3), 1
@@ -102,55 +113,63 @@ class Page(HTMLParser):
 
     def _pop(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
-        if any(e.tag not in INLINE for e in self.open[depth:]):
+        if self.outer[-1] >= depth:
             self._end_block()
+        while self.outer and self.outer[-1] >= depth:
+            self.outer.pop()
         for e in self.open[depth:]:
+            if e.parent:
+                self.places[e.tag].pop()
             e.last = len(self.blocks)
             e.chars, e.linked = self.chars - e.chars, self.linked - e.linked
             self.links -= e.tag == "a"
+            self.muted -= e.muted
             if e.last > e.first and e.tag not in INLINE:
                 self.elements.append(e)
         del self.open[depth:]
 
-    def _close_nearest(self, tags: set[str], bounds: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return self._pop(depth)
-            if self.open[depth].tag in bounds:
-                return None
-        return None
+    def _close_nearest(self, tags: Iterable[str], bounds: Iterable[str] | None) -> None:
+        """Close the last open element of ``tags`` unless one of ``bounds`` opened since; None: any block."""
+        def last(names: Iterable[str]) -> int:
+            return max((self.places[t][-1] for t in names if self.places[t]), default=0)
+
+        depth = last(tags)
+        if depth > (self.outer[-1] if bounds is None else last(bounds)):
+            self._pop(depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.muted:
-            if tag not in VOID and tag == self.muted[0]:
-                self.muted.append(tag)
-            return
+        if tag not in IN_HEAD:
+            self._close_nearest(("head",), ())
         if tag not in INLINE:
             if tag not in VOID:
-                self._close_nearest({"p"}, {"td", "th", "table", "button"})
+                self._close_nearest(("p",), ("td", "th", "table", "button"))
             self._end_block()
         if tag in VOID:
             return
         if tag in ENDS:
             self._close_nearest(*ENDS[tag])
-        if is_aside(tag, dict(attrs)):
-            self.muted = [tag]
-            return
+        muted = not self.muted and is_aside(tag, dict(attrs))
+        self.muted += muted
         self.links += tag == "a"
-        self.open.append(Element(tag, self.open[-1], len(self.blocks), self.chars, self.linked))
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.outer.append(len(self.open))
+        self.open.append(Element(tag, self.open[-1], len(self.blocks), self.chars, self.linked, muted))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
+        # The slash has a meaning in drawings and formulas only.
+        if tag not in FOREIGN and not any(self.places[t] for t in FOREIGN):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.muted:
-            if tag == self.muted[0]:
-                self.muted.pop()
-            return
-        bounds = {e.tag for e in self.open} - INLINE if tag in INLINE else {"td", "th"} - {tag}
-        self._close_nearest({tag}, bounds if tag not in ("table", "tr", "body", "html") else set())
+        if tag in INLINE:
+            self._close_nearest((tag,), None)
+        else:
+            self._close_nearest((tag,), () if tag in ("table", "tr", "body", "html") else {"td", "th"} - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._pop(len(self.open) - 1)
         if not self.muted:
             self.parts.append(data)
             n = len(data)
