@@ -23,6 +23,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from tripaudit.llm.vocab import Memo, byte_alphabet, tokenizer_file
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+#: Letters and digits of Unicode 16 that Python's tables may not know yet.
+NEWER = ("1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B "
+         "1138E-1138E 11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA "
+         "16100-1611D 16130-16139 16D40-16D6C 16D70-16D79 18CFF-18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5FA")
+_NEWER = {cp for first, last in (r.split("-") for r in NEWER.split()) for cp in range(int(first, 16), int(last, 16) + 1)}
+#: Capitals that are as new, with their small letters.
+_SMALL = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+          0xA7DC: 0x19B} | {cp: cp + 0x20 for cp in range(0x10D50, 0x10D66)} | {
+              cp: cp + 0x1B for cp in range(0x16EA0, 0x16EB9)}
 
 
 def merge_symbols(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
@@ -88,9 +97,9 @@ class WordEncoder:
         if run.isascii():
             words = self.words.findall(run.lower())
         else:
-            run = "".join(c.lower() for c in unicodedata.normalize("NFC", run))
+            run = "".join(c.lower() for c in unicodedata.normalize("NFC", run)).translate(_SMALL)
             # Code points that Unicode has not assigned count as neither letters nor digits.
-            known = "".join("\ue000" if unicodedata.category(c) == "Cn" else c for c in run)
+            known = "".join("\ue000" if unicodedata.category(c) == "Cn" and ord(c) not in _NEWER else c for c in run)
             words = [run[m.start():m.end()] for m in self.words.finditer(known)]
         return [i for word in words for i in self.word_ids[word]]
 

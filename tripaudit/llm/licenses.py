@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 from tripaudit.llm.columns import let
 
 #: What comes before and after the name of a licence in a notice.
-_UNDER = ("(?:.* )?(?<!not )(?:released|licensed|distributed|available) under (?:the )?"
+_UNDER = ("(?:.* )?(?<!not )(?:released|licensed|distributed|available|licenses this file to you) under (?:the )?"
           "(?:terms (?:and conditions )?of )?(?:the |an? )?")
 _REST = "(?: .*)?"
 _GNU = [("agpl", "affero general", ["3(?: 0)?"]), ("lgpl", "lesser general", ["3(?: 0)?", "2 1"]),
         ("gpl", "general", ["3(?: 0)?", "2(?: 0)?"])]
 #: Identifier and pattern of each normalised sentence: lower case, words joined by single spaces.
 SENTENCES = {
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of "
+    "mit-grant": "(?:.* )?permission is hereby granted free of charge to any person obtaining a copy of "
                  "this software and associated documentation files .*",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all "
                   "copies or substantial portions of the software",
-    "as-is": "the software is provided as is without warranty of any kind .*",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose "
+    "as-is": "(?:.* )?the software is provided as is without warranty of any kind .*",
+    "isc-grant": "(?:.* )?permission to use copy modify and or distribute this software for any purpose "
                  "with or without fee is hereby granted .*",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification "
+    "bsd-grant": "(?:.* )?redistribution and use in source and binary forms with or without modification "
                  "are permitted provided that the following conditions are met.*",
     "bsd-source": "(?:1 )?redistributions of source code must retain the above copyright notice .*",
     "bsd-binary": "(?:2 )?redistributions in binary form must reproduce the above copyright notice .*",
@@ -43,6 +43,10 @@ SENTENCES = {
                                       f"(?:version |v ?)?{version}{end}"
        for short, name, versions in _GNU for version in versions
        for kind, end in (("later", f" or (?:at your option )?(?:any )?later{_REST}"), ("named", _REST))},
+    **{f"{short}{version[0]}-fixed": "(?:.* )?you can redistribute it and or modify it under the terms of (?:version "
+                                     f"{version} of the gnu {name} public license|the gnu {name} public license "
+                                     f"(?:version |v ?){version}){_REST}"
+       for short, name, versions in _GNU for version in versions},
     "gpl-redistribute": "(?:.* )?you can redistribute it and or modify it under the terms of the gnu general "
                         "public license .*",
     "lgpl-redistribute": "(?:.* )?you can redistribute it and or modify it under the terms of the gnu lesser "
@@ -52,7 +56,10 @@ SENTENCES = {
     "gpl-version-3": "either version 3 of the license or at your option any later version",
     "gpl-version-2": "either version 2 of the license or at your option any later version",
     "lgpl-version-2": "either version 2 1 of the license or at your option any later version",
-    "mpl-notice": f"this source code form is subject to the terms of the mozilla public license v 2 0{_REST}",
+    "gpl-fixed-3": f"version 3(?: 0)? of the license{_REST}",
+    "gpl-fixed-2": f"version 2(?: 0)? of the license{_REST}",
+    "lgpl-fixed-2": f"version 2 1 of the license{_REST}",
+    "mpl-notice": f"(?:.* )?this source code form is subject to the terms of the mozilla public license v 2 0{_REST}",
     "mpl-named": f"{_UNDER}mozilla public license ?(?:version |v ?)?2(?: 0)?{_REST}",
     "epl2-named": f"{_UNDER}eclipse public license ?(?:version |v ?)?2(?: 0)?{_REST}",
     "epl1-named": f"{_UNDER}eclipse public license ?(?:version |v ?)?1(?: 0)?{_REST}",
@@ -76,6 +83,11 @@ RULES = [
     ("LGPL-3.0-or-later", ["lgpl-redistribute", "gpl-version-3"]),
     ("LGPL-2.1-or-later", ["lgpl-redistribute", "lgpl-version-2"]),
     ("AGPL-3.0-or-later", ["agpl-redistribute", "gpl-version-3"]),
+    ("GPL-3.0-only", ["gpl-redistribute", "gpl-fixed-3"]),
+    ("GPL-2.0-only", ["gpl-redistribute", "gpl-fixed-2"]),
+    ("LGPL-3.0-only", ["lgpl-redistribute", "gpl-fixed-3"]),
+    ("LGPL-2.1-only", ["lgpl-redistribute", "lgpl-fixed-2"]),
+    ("AGPL-3.0-only", ["agpl-redistribute", "gpl-fixed-3"]),
     ("Apache-2.0", ["apache-notice", "apache-copy"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-notice"]),
@@ -84,7 +96,7 @@ RULES = [
     ("BSD-2-Clause", ["bsd2-named"]),
     *((f"{name}-{end}", [f"{short}-{kind}"]) for name, short in (
         ("GPL-3.0", "gpl3"), ("GPL-2.0", "gpl2"), ("LGPL-3.0", "lgpl3"), ("LGPL-2.1", "lgpl2"), ("AGPL-3.0", "agpl3"))
-      for end, kind in (("or-later", "later"), ("only", "named"))),
+      for end, kind in (("or-later", "later"), ("only", "named"), ("only", "fixed"))),
     ("MPL-2.0", ["mpl-notice"]),
     ("MPL-2.0", ["mpl-named"]),
     ("EPL-2.0", ["epl2-named"]),
@@ -101,7 +113,7 @@ CUES = "licen[sc]|cc0|released|distributed|available|waived|permission|permitted
 
 #: The expression behind an SPDX tag, and the licences in it: neither operators nor exceptions.
 TAG = (r"(?i)SPDX-License-Identifier:[ \t]*(\(*[\w.+-]*[\w+]\)*"
-       r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
+       r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*+)")
 TAGGED = r"(?i)(?<![\w.+-])(?<!WITH )(?!(?:AND|OR|WITH|NONE|NOASSERTION)(?![\w.+-]))[\w.+-]+"
 #: Other spellings of GNU licences in tags.
 _OLD = {f"{name}{old}": f"{name}-{new}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
@@ -116,11 +128,12 @@ def normalise(sentence: Column) -> Column:
 def sentences(text: Column) -> Column:
     """Sentences, normalised; lines that a comment or a narrow page has wrapped are joined.
 
-    A sentence ends at a full stop, colon or semicolon before white space, at
-    an empty line, and before a line that starts like a new sentence.
+    A sentence ends at a full stop, colon or semicolon before white space, but
+    not after an abbreviation, at an empty line, and behind a short line if the
+    next one starts like a new sentence.
     """
-    flat = F.regexp_replace(text, r"\n[ \t]*(?:[*#;]+|//+|--)*[ \t]*(?=[\p{Ll}(\"])", " ")
-    return F.transform(F.split(flat, r"[.:;]+(?=\s|$)|,(?=\s+either version)|\n"), normalise)
+    flat = F.regexp_replace(text, r"\n[ \t]*+(?:[*#;]++|//++|--)*+[ \t]*+(?:(?=[\p{Ll}(\"])|(?<=[^\n]{45}\n.{0,9})(?=[^\s]))", " ")
+    return F.transform(F.split(flat, r"(?<!\b(?i:v|inc|ltd|co|corp|llc))[.:;]+(?=\s|$)|,(?=\s+either version)|\n"), normalise)
 
 
 def _tagged(text: Column) -> Column:
