@@ -30,7 +30,7 @@ def test_language_of_odd_texts(spark):
     assert {r.doc_id for r in langid.keep_identified(docs).collect()} == {4, 5, 6, 7}
 
 
-def test_forward_sum_covers_every_segmentation():
+def test_forward_sum_covers_every_segmentation(monkeypatch):
     import numpy as np
 
     from tripaudit.llm.vocab import tokenizer_file
@@ -42,13 +42,28 @@ def test_forward_sum_covers_every_segmentation():
         if not word:
             return np.ones(2)
         total = np.zeros(2)
-        for k in range(1, min(langid.LONGEST_PIECE, len(word)) + 1):
-            [(_, grid)] = pieces.lattices([word[:k]])
+        for k in range(1, min(pieces.longest, len(word)) + 1):
+            [(_, [grid])] = pieces.lattices([word[:k]])
             total = total + table[grid[0, 0, k - 1]] * brute(word[k:])
         return total
 
-    for word in ("▁the", "▁straße", "▁жx"):
+    for word in ("▁the", "▁straße", "▁жx", "▁significantly"):
         assert np.allclose(np.exp(langid.log_likelihoods([word], pieces, table)[0]), brute(word))
+    # A long piece counts as one, and a word cut into stretches has the same sum as in one.
+    [(_, [grid])] = pieces.lattices(["▁significantly"])
+    assert pieces.longest > 12 and (grid[0, 0, 12:] > 1).any()
+    whole = langid.log_likelihoods(["▁" + "strasse" * 900], pieces, table)
+    monkeypatch.setattr(langid, "STRETCH", 50)
+    assert np.isfinite(whole).all() and np.allclose(langid.log_likelihoods(["▁" + "strasse" * 900], pieces, table), whole)
+
+
+def test_only_letters_tell_a_language(spark):
+    docs = spark.createDataFrame([(0, "½ ² ٣", "x", 7.5), (1, "the house and the garden", "y", 7.5)] + [
+        (i, "the house", "en", 7.5) for i in range(2, 6)], "doc_id long, text string, lang string, score double")
+    model = langid.train(docs.where("lang = 'en'"))
+    assert langid.predict(docs, model).where("doc_id = 0").first().lang_pred == "und"
+    assert langid.words_of("हिन्दी है") == ["▁हिन्दी", "▁है"]
+    assert {r.score for r in langid.keep_identified(docs, model=model).collect()} == {7.5}
 
 
 def test_text_statistics_by_brute_force(spark):

@@ -8,7 +8,6 @@ cuts can mislead it. Training is expectation maximisation over the same sums.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,16 @@ from tripaudit.llm.vocab import tokenizer_file
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Training documents for each language, about; more change the result little.
 TRAINING_DOCS = 1000
-#: Longer pieces are left out, and longer words are scored in stretches of this length.
-LONGEST_PIECE, LONGEST_WORD = 8, 40
+#: Longer words are not learnt from; they are scored like all others.
+LONGEST_LEARNT = 40
+#: Letters of a word looked up at once; sums are carried from one stretch to the next.
+STRETCH = 4096
 #: Words that a worker remembers.
 KNOWN_WORDS = 1_000_000
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+_LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 _NONE, _UNKNOWN = 0, 1
 
 
@@ -48,8 +51,8 @@ class Pieces:
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         strings = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-        kept = sorted(s for s in strings if len(s) <= LONGEST_PIECE
-                      and (s == "▁" or _WORD.fullmatch(s.removeprefix("▁"))))
+        kept = sorted(s for s in strings if s == "▁" or _LETTERS.fullmatch(s.removeprefix("▁")))
+        self.longest = max(map(len, kept))
         self.size = len(kept) + 2
         self.keys, self.ids = np.zeros(self.SLOTS, np.uint64), np.zeros(self.SLOTS, np.int32)
         for i, piece in enumerate(kept, 2):
@@ -80,19 +83,28 @@ class Pieces:
             rest = tuple(r[more] for r in rest)
         return found
 
-    def lattices(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For words of each length: their positions, and the piece at each start and length."""
+    def _grid(self, words: list[str]) -> np.ndarray:
+        """The piece at each start and length, for words of one length."""
+        text = "".join(words).encode("utf-32-le", "surrogatepass")
+        letters = np.frombuffer(text, "<u4").reshape(len(words), -1).astype(np.uint64)
+        n = letters.shape[1]
+        grid = np.zeros((len(words), n, self.longest), np.int32)
+        for k, keys in enumerate(self._hashes(letters, min(self.longest, n))):
+            grid[:, :n - k, k] = self._find(keys)
+        grid[:, :, 0] = np.maximum(grid[:, :, 0], _UNKNOWN)
+        return grid
+
+    def lattices(self, words: list[str]) -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
+        """For words of each length: their positions, and their grids stretch by stretch."""
         by_length = defaultdict(list)
         for at, word in enumerate(words):
             by_length[len(word)].append(at)
         for n, ats in by_length.items():
-            text = "".join(map(words.__getitem__, ats)).encode("utf-32-le", "surrogatepass")
-            letters = np.frombuffer(text, "<u4").reshape(-1, n).astype(np.uint64)
-            grid = np.zeros((len(ats), n, min(LONGEST_PIECE, n)), np.int32)
-            for k, keys in enumerate(self._hashes(letters, grid.shape[2])):
-                grid[:, :n - k, k] = self._find(keys)
-            grid[:, :, 0] = np.maximum(grid[:, :, 0], _UNKNOWN)
-            yield np.array(ats), grid
+            for first in range(0, len(ats), max(1, 2_000_000 // (n * self.longest))):
+                part = ats[first:first + max(1, 2_000_000 // (n * self.longest))]
+                yield np.array(part), (
+                    self._grid([words[at][i:i + STRETCH + self.longest - 1] for at in part])[:, :STRETCH]
+                    for i in range(0, n, STRETCH))
 
 
 @lru_cache(maxsize=2)
@@ -102,13 +114,38 @@ def _pieces(path: str) -> Pieces:
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words of a text, each with the mark of a word's start, in bounded stretches."""
-    return [word[i:i + LONGEST_WORD] for w in _WORD.findall(text.lower())
-            for word in ["▁" + w] for i in range(0, len(word), LONGEST_WORD)]
+    """Lower-case words of a text, each with the mark of a word's start."""
+    return ["▁" + w for w in _WORD.findall(text.lower())]
+
+
+def log_likelihoods(words: list[str], pieces: Pieces, table: np.ndarray) -> np.ndarray:
+    """Log probability of each word in each language, over all its segmentations.
+
+    From each letter on, what reaches it is passed to the ends of all pieces
+    that start there. The sums are scaled on the way, so no word is too long.
+    """
+    out = np.zeros((len(words), table.shape[1]))
+    for ats, grids in pieces.lattices(words):
+        reach = np.zeros((len(ats), pieces.longest + 1, table.shape[1]))
+        reach[:, 0] = 1
+        scale = np.zeros((len(ats), table.shape[1]))
+        letter = 0
+        for grid in grids:
+            for start in range(grid.shape[1]):
+                reach[:, 1:] += reach[:, :1] * table[grid[:, start]]
+                reach[:, :-1] = reach[:, 1:]
+                reach[:, -1] = 0
+                letter += 1
+                if letter % 8 == 0:
+                    most = reach.max(1)
+                    reach /= most[:, None]
+                    scale += np.log(most)
+        out[ats] = np.log(reach[:, 0]) + scale
+    return out
 
 
 def _forward(grid: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
-    """Summed probability of all segmentations of each prefix, per language."""
+    """Summed probability of all segmentations of each prefix."""
     n, longest = grid.shape[1:]
     sums = [np.ones((len(grid), table.shape[1]))]
     for end in range(1, n + 1):
@@ -117,21 +154,13 @@ def _forward(grid: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
     return sums
 
 
-def log_likelihoods(words: list[str], pieces: Pieces, table: np.ndarray) -> np.ndarray:
-    """Log probability of each word in each language."""
-    out = np.zeros((len(words), table.shape[1]))
-    for ats, grid in pieces.lattices(words):
-        out[ats] = np.log(np.maximum(_forward(grid, table)[-1], 1e-300))
-    return out
-
-
 def fit_pieces(texts: Iterator[str], pieces: Pieces, rounds: int = 3) -> np.ndarray:
     """Piece probabilities of one language by expectation maximisation."""
-    counts = Counter(w for t in texts for w in words_of(t))
+    counts = Counter(w for t in texts for w in words_of(t) if len(w) <= LONGEST_LEARNT)
     words, weight = list(counts), np.array(list(counts.values()), float)
     size = pieces.size
     table = np.full((size, 1), 1 / size)
-    lattices = list(pieces.lattices(words))
+    lattices = [(ats, grid) for ats, grids in pieces.lattices(words) for grid in grids]
     for _ in range(rounds):
         table[_NONE] = 0
         expected = np.full(size, 0.01)
@@ -272,5 +301,6 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5, folder: str | Non
     model = train(docs, folder=folder) if model is None else model
     if not model:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    names = docs.columns
-    return predict(docs, model, folder=folder).where(F.col("score") >= least_score).select(names)
+    # The row travels as one column, so that no name of its own can clash with the prediction's.
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
+    return predict(rows, model, folder=folder).where(F.col("score") >= least_score).select("row.*")
