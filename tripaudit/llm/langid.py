@@ -126,21 +126,22 @@ def log_likelihoods(words: list[str], pieces: Pieces, table: np.ndarray) -> np.n
     """
     out = np.zeros((len(words), table.shape[1]))
     for ats, grids in pieces.lattices(words):
-        reach = np.zeros((len(ats), pieces.longest + 1, table.shape[1]))
-        reach[:, 0] = 1
-        scale = np.zeros((len(ats), table.shape[1]))
-        letter = 0
+        carried = np.zeros((len(ats), pieces.longest, table.shape[1]))
+        carried[:, 0] = 1
+        scale, left = np.zeros((len(ats), table.shape[1])), len(words[ats[0]])
         for grid in grids:
-            for start in range(grid.shape[1]):
-                reach[:, 1:] += reach[:, :1] * table[grid[:, start]]
-                reach[:, :-1] = reach[:, 1:]
-                reach[:, -1] = 0
-                letter += 1
-                if letter % 8 == 0:
-                    most = reach.max(1)
-                    reach /= most[:, None]
+            n = grid.shape[1]
+            reach = np.concatenate([carried, np.zeros((len(ats), n, table.shape[1]))], axis=1)
+            for start in range(n):
+                k = min(pieces.longest, left)  # no piece goes beyond the word
+                reach[:, start + 1:start + 1 + k] += reach[:, start:start + 1] * table[grid[:, start, :k]]
+                left -= 1
+                if start % 16 == 15:
+                    most = reach[:, start + 1:start + 1 + pieces.longest].max(1)
+                    reach[:, start + 1:start + 1 + pieces.longest] /= most[:, None]
                     scale += np.log(most)
-        out[ats] = np.log(reach[:, 0]) + scale
+            carried = reach[:, n:]
+        out[ats] = np.log(carried[:, 0]) + scale
     return out
 
 
