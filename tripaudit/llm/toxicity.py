@@ -288,7 +288,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     counts = labels.groupBy("label").count()  # two rows
     lot = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) / 1_000_000
     chosen = labels.join(F.broadcast(counts), "label").where(lot * F.col("count") < per_label).select("key", "label")
-    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").join(chosen, "key")
+    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null") \
+        .join(F.broadcast(chosen), "key")  # about twice per_label short rows, so the texts stay where they are
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["key", "text", "label"])  # the same model however the rows arrive
