@@ -97,7 +97,9 @@ class WordEncoder:
         if run.isascii():
             words = self.words.findall(run.lower())
         else:
-            run = "".join(c.lower() for c in unicodedata.normalize("NFC", run)).translate(_SMALL)
+            run = "".join(c.lower() for c in unicodedata.normalize("NFC", run))
+            if max(run) > "\u1c88":
+                run = run.translate(_SMALL)
             # Code points that Unicode has not assigned count as neither letters nor digits.
             known = "".join("\ue000" if unicodedata.category(c) == "Cn" and ord(c) not in _NEWER else c for c in run)
             words = [run[m.start():m.end()] for m in self.words.finditer(known)]
