@@ -123,6 +123,45 @@ def test_family_without_its_original(spark):
     assert [r.component_id for r in sorted(found)] == group
 
 
+def test_pages_of_one_template(spark):
+    # Made up: pages that share three quarters of their words, a few of them close to one other page only.
+    rng = random.Random(8)
+    base, texts = [f"t{i}" for i in range(300)], []
+    for i in range(600):
+        own = [f"u{rng.randrange(10 ** 9)}" for _ in range(50)]
+        texts.append(base + own)
+        if i % 20 == 0:
+            texts.append(base[rng.randint(0, 20):] + own[:rng.randint(25, 50)])
+    sets, group = [set(t) for t in texts], [*range(len(texts))]
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(texts)
+    found = neardup.group_near_duplicates(
+        _docs(spark, enumerate(map(" ".join, texts))), width=1, percent=85).collect()
+    assert [r.component_id for r in sorted(found)] == group
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_share_a_rare_shingle(spark, percent):
+    # Made up: sets of 1 to 40 of 45 numbers, all in one star and each in a group of its own.
+    rng = random.Random(percent)
+    sets = [sorted(rng.sample(range(45), rng.randint(1, 40))) for _ in range(60)]
+    sets += [sorted({*s[1:], rng.randrange(45)}) for s in sets]
+    members = spark.createDataFrame([(1, i, i, s) for i, s in enumerate(sets)],
+                                    "star long, id long, group long, shingles array<long>")
+    counts = neardup._counts(members)
+    assert counts[:45].tolist() == [sum(v in s for s in sets) for v in range(45)]
+    found = {r.id: (r.smaller, r.larger) for r in neardup._comparable(members, counts, percent).collect()}
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets):
+            both = len({*x} & {*y})
+            if a != b and len(x) <= len(y) and 100 * both >= percent * (len(x) + len(y) - both):
+                assert found[a][0] and found[b][1]
+
+
 def test_near_copies_with_shared_or_missing_identifiers(spark):
     x, y, z = (" ".join(f"{c}{i}" for i in range(100)) for c in "xyz")
     docs = _docs(spark, [(5, x), (5, y), (2, y + " end"), (None, z), (None, z + " end"), (None, None)])

@@ -6,10 +6,12 @@ first compared with the bucket's centre, the class that meets most others in
 all its buckets together. In a family of edited copies that is the text they
 were made from, which nearly every link of the family touches.
 
-A class just too far from its centre may still be close to another member. What
-the stars leave apart in a bucket is therefore compared pair by pair, so the
-groups are those that comparing all pairs of every bucket would give. Every link
-is confirmed on whole shingle sets.
+A class just too far from its centre may still be close to another member. Two
+sets that overlap enough must share one of their rarest shingles, so of what the
+stars leave apart in a bucket, only classes that share one are compared. Pages of
+one template, alike but for their own words, share none. The groups are those
+that comparing all pairs of every bucket would give. Every link is confirmed on
+whole shingle sets.
 """
 
 from __future__ import annotations
@@ -21,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripaudit.functions.graph import smallest_reachable
 from tripaudit.llm.columns import let
 from tripaudit.llm.shingles import band_keys, shingle_set
 from tripaudit.session import shared_dir
 
 #: Classes on each side of a tile in which all pairs are compared.
 BLOCK = 256
+#: Shingles are counted by their last bits, in so many counters (a power of two).
+COUNTERS = 1 << 18
 
 
 def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -103,30 +108,110 @@ def _overlaps(rows: np.ndarray, values: np.ndarray, x: np.ndarray, y: np.ndarray
     return both
 
 
+def _counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles with the same last bits occur: ``COUNTERS`` numbers, whatever the input's size."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column(0).flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "counter long, n long") \
+        .groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rarest(members: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """The rarest shingles of each member ``star, id, group, shingles``, one row each.
+
+    With all sets in one order, rarest first, two sets that overlap enough share a
+    shingle among the first few of the smaller set (``short``) and the first
+    few more of the larger one. Any order will do for that; counts that
+    several shingles share only make it less sharp.
+    """
+    known = members.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                picked, short, size = [], [], []
+                for cell in part.column(3):
+                    held = cell.values.to_numpy()
+                    n = len(held)
+                    first = n + 1 + -2 * percent * n // (100 + percent)
+                    more = n + 1 + -percent * n // 100
+                    order = np.argsort(known.value[held & (COUNTERS - 1)], kind="stable")[:more]
+                    picked.append(held[order])
+                    short.append(np.arange(more) < first)
+                    size.append(more)
+                row = np.repeat(np.arange(len(part)), size)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(i).take(pa.array(row)) for i in range(3)]
+                    + [pa.array(np.concatenate(picked)), pa.array(np.concatenate(short))],
+                    names=["star", "id", "group", "shingle", "short"])
+
+    return members.select("star", "id", "group", "shingles").mapInArrow(
+        pick, "star long, id long, group long, shingle long, short boolean")
+
+
+def _comparable(members: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """Members that share a rare shingle with another group of their star.
+
+    Returns ``star, id, smaller, larger``: whether the member can be the
+    smaller, and the larger, set of a link.
+    """
+    rare = _rarest(members, counts, percent)
+    group = F.when(F.col("short"), F.col("group"))
+    shared = rare.groupBy("star", "shingle").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"),
+        F.min(group).alias("short_low"), F.max(group).alias("short_high")) \
+        .where("low < high and short_low is not null")
+    return rare.join(shared, ["star", "shingle"]).groupBy("star", "id").agg(
+        F.max("short").alias("smaller"),
+        F.max(F.expr("short_low != group or short_high != group")).alias("larger"))
+
+
 def _links_left(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members ``b`` of one star ``a`` in different groups, by comparing all such pairs.
+    """Links between members ``b`` of one star ``a`` in different groups.
 
-    Classes that share a bucket are members of its centre's star. In each star
-    the largest group is not compared with itself, so a family that is already
-    joined costs little. Large stars are cut into tiles, each of them two blocks
-    of about ``BLOCK`` classes, that may lie on different machines.
+    Classes that share a bucket are members of its centre's star. Those that
+    also share a rare shingle are compared, possible smaller sets with possible
+    larger ones. In each star the largest group is not compared with itself, so
+    a family that is already joined costs little. Large stars are cut into tiles,
+    each of them two blocks of about ``BLOCK`` classes, that may lie on different machines.
     """
     placed = stars.select(F.col("a").alias("star"), F.col("b").alias("id")).join(groups, "id", "left").select(
         "star", "id", F.coalesce("component_id", "id").alias("group"))
     mixed = placed.groupBy("star").agg(
-        F.mode("group").alias("most"), F.count("*").alias("n"), F.min("group").alias("low"),
-        F.max("group").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("star", "most", "n"), "star")
-    outside = placed.where("group != most").groupBy("star").agg(F.count("*").alias("m"))
+        F.mode("group").alias("most"), F.min("group").alias("low"),
+        F.max("group").alias("high")).where("low < high").select("star", "most")
+    members = placed.join(mixed, "star").join(sets, "id").checkpoint()
+    near = members.join(_comparable(members, _counts(members), percent), ["star", "id"])
+    outside = F.col("group") != F.col("most")
+    # Smaller sets outside the largest group meet all larger ones; those inside, the larger ones outside.
+    sides = near.select(
+        "star", "id", "group", "shingles", F.explode(F.array(
+            F.when(F.col("smaller") & outside, F.struct(F.lit(0).alias("half"), F.lit(True).alias("row"))),
+            F.when(F.col("larger"), F.struct(F.lit(0).alias("half"), F.lit(False).alias("row"))),
+            F.when(F.col("larger") & outside, F.struct(F.lit(1).alias("half"), F.lit(True).alias("row"))),
+            F.when(F.col("smaller") & ~outside, F.struct(F.lit(1).alias("half"), F.lit(False).alias("row"))),
+        )).alias("side")).where("side is not null").select("star", "id", "group", "shingles", "side.*").checkpoint()
+    blocks = sides.groupBy("star", "half").agg(*(
+        F.ceil(F.count(F.when(side, 1)) / BLOCK).alias(name)
+        for name, side in (("tall", F.col("row")), ("wide", ~F.col("row"))))).where("tall > 0 and wide > 0")
     own = F.pmod(F.xxhash64("id"), F.lit(2 ** 31))
-    tall, wide = (F.ceil(F.col(c) / BLOCK) for c in "mn")
-    placed = placed.join(outside, "star").join(sets, "id")
-    rows = placed.where("group != most").select(
-        "star", (own % tall).alias("i"), F.explode(F.sequence(F.lit(0), wide - 1)).alias("j"),
-        F.lit(True).alias("row"), "id", "group", "shingles")
-    columns = placed.select(
-        "star", F.explode(F.sequence(F.lit(0), tall - 1)).alias("i"), (own % wide).alias("j"),
-        F.lit(False).alias("row"), "id", "group", "shingles")
+    # A row's block meets every block of columns, and the other way round.
+    tiles = sides.join(blocks, ["star", "half"]).select(
+        "star", "half", "row", "id", "group", "shingles",
+        F.when(F.col("row"), own % F.col("tall")).otherwise(own % F.col("wide")).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.when(F.col("row"), F.col("wide")).otherwise(F.col("tall")) - 1))
+        .alias("other")).select(
+        "star", "half", F.when(F.col("row"), F.col("block")).otherwise(F.col("other")).alias("i"),
+        F.when(F.col("row"), F.col("other")).otherwise(F.col("block")).alias("j"), "row", "id", "group", "shingles")
 
     def compare(tile: pa.Table) -> pa.Table:
         row, ids, group = (tile[c].to_numpy() for c in ("row", "id", "group"))
@@ -140,38 +225,7 @@ def _links_left(stars: DataFrame, groups: DataFrame, sets: DataFrame, percent: i
         one = np.unique(np.column_stack([a, group[y][b]]), axis=0, return_index=True)[1]
         return pa.table({"a": ids[x][a[one]], "b": ids[y][b[one]]})
 
-    return rows.union(columns).groupBy("star", "i", "j").applyInArrow(compare, "a long, b long")
-
-
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For each node of ``links`` (``a, b``): the smallest node it is connected with.
-
-    Each round hangs every node's larger neighbours on its smallest one, then
-    its smaller neighbours too, which turns any graph into stars in few rounds
-    without ever gathering the neighbours of a node.
-    """
-    def hang(edges: DataFrame, both_ways: bool) -> DataFrame:
-        """``edges`` has larger node ``b`` and smaller node ``a``."""
-        if both_ways:
-            seen = edges.union(edges.select("b", "a"))
-            lowest = seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-            moved = seen.where("b > a").join(lowest, "a").select(F.col("low").alias("a"), "b")
-        else:
-            lowest = edges.groupBy("b").agg(F.min("a").alias("low"))
-            moved = edges.join(lowest, "b").select(F.col("low").alias("a"), F.col("a").alias("b")) \
-                .union(lowest.select(F.col("low").alias("a"), "b"))
-        return moved.where("a < b").distinct()
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
-        .where("a < b").distinct().checkpoint()
-    before = None
-    while (now := state(edges)) != before:
-        before = now
-        edges = hang(hang(edges, True), False).checkpoint()
-    return edges.select(F.col("b").alias("id"), F.col("a").alias("component_id"))
+    return tiles.groupBy("star", "half", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
