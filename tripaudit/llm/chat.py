@@ -18,6 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripaudit.session import shared_dir
+
+#: A conversation is ordered in blocks of so many sequence or message numbers, each a task's work of its own.
+SPAN = 4096
+
 #: Control strings around what the model reads and around what it learns to write.
 PROMPT, REPLY = ("[INST]", "[/INST]"), ("<s>", "</s>")
 _CONTROL = r"(/?s>|/?INST\])"
@@ -32,6 +37,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
+def _place(number: str) -> Column:
+    """The block of a conversation that holds this number; rows without one come first."""
+    block = F.coalesce(F.floor(F.col(number) / SPAN), F.lit(-2 ** 62))
+    return F.struct("conv_id", block.alias("block"))
+
+
+def _carry(rows: DataFrame, own: Column, total: Column, order: Column) -> DataFrame:
+    """Add ``carried``: ``total`` over what ``own`` gives for each block that comes first by ``order``.
+
+    Only one value a block meets in a conversation's task, never its rows.
+    """
+    passed = Window.partitionBy("place.conv_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("place").agg(own.alias("own")).select("place", total.over(passed).alias("carried"))
+    return rows.join(blocks, "place")
+
+
+def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number the rows of each conversation from 1; ``place`` tells their blocks, which are in order."""
+    inside = F.row_number().over(Window.partitionBy("place").orderBy(*order))
+    return _carry(rows, F.count("*"), F.sum("own"), F.col("place.block")) \
+        .withColumn(name, F.coalesce("carried", F.lit(0)) + inside).drop("carried", "place")
+
+
 def messages_from_events(events: DataFrame) -> DataFrame:
     """Fold an event log into the final messages: ``conv_id, position, role, text``.
 
@@ -44,12 +72,13 @@ def messages_from_events(events: DataFrame) -> DataFrame:
     a message without any role has the empty role.
     """
     events = events.select("conv_id", "seq", "message", "kind", "role",
-                           F.coalesce("text", F.lit("")).alias("text")).repartition("conv_id")
+                           F.coalesce("text", F.lit("")).alias("text"), _place("seq").alias("place"))
     order = ["seq", "kind", "role", "text"]
-    later = Window.partitionBy("conv_id").orderBy(*(F.desc(c) for c in order)) \
+    later = Window.partitionBy("place").orderBy(*(F.desc(c) for c in order)) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    restart = F.min(F.when(F.col("kind") == "regenerate", F.col("message"))).over(later)
-    parts = events.withColumn("restart", restart) \
+    restart = F.min(F.when(F.col("kind") == "regenerate", F.col("message")))
+    parts = _carry(events, restart, F.min("own"), F.desc("place.block")) \
+        .withColumn("restart", F.least("carried", restart.over(later))) \
         .where(F.col("restart").isNull() | (F.col("message") < F.col("restart"))) \
         .groupBy("conv_id", "message") \
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("parts"))
@@ -57,9 +86,8 @@ def messages_from_events(events: DataFrame) -> DataFrame:
     since = F.array_position(whole, True)  # from the end; 0 if the message is all deltas
     last = F.when(since > 0, F.slice("parts", -since, since)).otherwise(F.col("parts"))
     roles = F.filter(F.transform("parts", lambda p: p["role"]), lambda r: r.isNotNull())
-    place = Window.partitionBy("conv_id").orderBy("message")
-    return parts.select(
-        "conv_id", F.row_number().over(place).alias("position"),
+    return _numbered(parts.withColumn("place", _place("message")), ["message"], "position").select(
+        "conv_id", "position",
         F.coalesce(F.get(roles, F.size(roles) - 1), F.lit("")).alias("role"),
         F.array_join(F.transform(last, lambda p: p["text"]), "").alias("text"))
 
@@ -68,11 +96,15 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     """Finished conversations, ``conv_id, turn, role, text``, as one event for each row.
 
     Rows that share a turn are messages of their own, ordered by role and text.
+    Ranges of rows are numbered apart, so a long conversation is many tasks' work.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    return turns.select("conv_id", "turn", "role", "text").repartition("conv_id").select(
-        "conv_id", F.row_number().over(order).alias("seq"), F.col("seq").alias("message"),
-        F.lit("message").alias("kind"), "role", "text")
+    shared_dir(turns.sparkSession)
+    # The ranges are written down, as a second try might draw other borders.
+    ranges = turns.select("conv_id", "turn", "role", "text") \
+        .repartitionByRange("conv_id", "turn", "role", F.substring("text", 1, 64)) \
+        .withColumn("place", F.struct("conv_id", F.spark_partition_id().alias("block"))).checkpoint()
+    return _numbered(ranges, ["turn", "role", "text"], "seq").select(
+        "conv_id", "seq", F.col("seq").alias("message"), F.lit("message").alias("kind"), "role", "text")
 
 
 def render(messages: DataFrame, learned: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -108,8 +140,9 @@ def read_back(rendered: DataFrame) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format whole conversations and sum up what can be read back from the result.
 
-    The rows of a conversation stream through their task in order, so even one
-    that holds a third of all rows takes no more memory than its longest message.
+    Only this last step takes a conversation's rows in one task. They stream
+    through it in order, so even a conversation that holds a third of all rows
+    takes no more memory than its longest message.
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
@@ -142,6 +175,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             yield batch_of(done)
 
     final = read_back(render(messages_from_events(events_from_turns(turns))))
-    return final.sortWithinPartitions("conv_id", "position").mapInArrow(
+    return final.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(
         digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                 "loss_sha256 string, formatted_chars long")
