@@ -3,7 +3,12 @@
 Each stage takes what the one before it kept and returns documents with the
 same columns; the last returns the packed pieces. ``run`` writes every stage's
 result as Parquet in the shared folder and reads it again, so a lost executor
-costs no more than the stage at hand.
+costs no more than the stage at hand. The folder is the caller's to delete.
+
+Documents without a letter go in the first stage, null and empty texts among
+them. Repeated rows leave one, and a document without identifier stays unless
+its text is found elsewhere. Further columns pass through unchanged, whatever
+their names. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    return pii.replace_personal_data(docs, spark.conf.get(*SURROGATE_KEY)).select(docs.columns)
+    return pii.replace_personal_data(docs, spark.conf.get(*SURROGATE_KEY), found=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -276,12 +276,12 @@ def new_name(word: Column, key: Column) -> Column:
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text",
-                          found: str = "n_entities") -> DataFrame:
+                          found: str | None = "n_entities") -> DataFrame:
     """Replace personal data in whole texts and add the number of places that changed.
 
     A null text stays null and an empty one empty, both with 0 places; texts
     without personal data stay as they are to the letter. A column already
-    named ``found`` is replaced.
+    named ``found`` is replaced; without a name, no column is added.
     """
     secret = F.lit(key)
 
@@ -323,7 +323,8 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text",
     between = F.when(F.col("names").isNotNull(), F.transform("between", renamed_in)).otherwise(F.col("between"))
     joined = F.array_join(F.flatten(F.zip_with(
         between, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    changed = (F.greatest(F.size("found"), F.lit(0)) + mentions).cast("long")
     return out.select(
         *(F.when(some, joined).otherwise(F.col("text")).alias(c) if c == text
           else F.col("row")[c].alias(c) for c in docs.columns if c != found),
-        (F.greatest(F.size("found"), F.lit(0)) + mentions).cast("long").alias(found))
+        *([changed.alias(found)] if found else []))
