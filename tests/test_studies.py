@@ -135,6 +135,16 @@ def test_planted_breaks_are_found(spark, sf001):
     assert studies.demand_breaks(spark, sf001).columns == ["pickup_loc", "break_date", "trips_before", "trips_after"]
 
 
+def test_places_without_breaks_have_no_row(spark):
+    start = date(2025, 1, 1)
+    days = [(place, start + timedelta(days=d)) for place in (5, 6, 7) for d in range(120)
+            for _ in range(2 + 8 * (place == 6 and d >= 60))]
+    trips = spark.createDataFrame(days, "pickup_loc long, pickup_time date")
+    found = breaks.demand_breaks(trips, start, start + timedelta(days=119))
+    assert [tuple(r) for r in found.collect()] == [(6, date(2025, 3, 2), 2.0, 10.0)]
+    assert found.where("pickup_loc != 6").count() == 0
+
+
 def test_limits_match_redrawing_single_trips(spark, sf01):
     found = {(r.taxi_type, r.measure): r for r in studies.toll_effect_limits(spark, sf01).collect()}
     study = {(r.taxi_type, r.measure): r.effect_pct for r in jobs.toll_impact_study(spark, sf01).collect()}
