@@ -145,6 +145,23 @@ def test_places_without_breaks_have_no_row(spark):
     assert found.where("pickup_loc != 6").count() == 0
 
 
+def test_breaks_in_landed_trips(spark, sf01):
+    [(first, last)] = duckdb.sql(f"""SELECT min(m)::DATE, last_day(max(m)) FROM (SELECT DISTINCT strptime(regexp_extract(
+        source_file, '(\\d{{4}}-\\d{{2}})', 1), '%Y-%m') AS m FROM '{sf01}/yellow_trips.parquet')""").fetchall()
+    clean = process(scan_trips(spark, sf01, fleets=("yellow",))).where("is_fraud = 0")
+    daily = Counter((r.pickup_loc, r.pickup_time.date()) for r in clean.collect()
+                    if f"{r.pickup_time:%Y-%m}" == r.source_month)
+    expected = {}
+    for place in {p for p, _ in daily}:
+        series = np.array([float(daily[place, first + timedelta(days=d)]) for d in range((last - first).days + 1)])
+        edges = [0, *breaks.find_breaks(series), len(series)]
+        for a, b, c in zip(edges, edges[1:], edges[2:]):
+            expected[place, first + timedelta(days=b)] = (series[a:b].mean(), series[b:c].mean())
+    found = {(r.pickup_loc, r.break_date): (r.trips_before, r.trips_after)
+             for r in studies.demand_breaks(spark, sf01).collect()}
+    assert found == expected and len({p for p, _ in daily}) > len({p for p, _ in found}) > 0
+
+
 def test_limits_match_redrawing_single_trips(spark, sf01):
     found = {(r.taxi_type, r.measure): r for r in studies.toll_effect_limits(spark, sf01).collect()}
     study = {(r.taxi_type, r.measure): r.effect_pct for r in jobs.toll_impact_study(spark, sf01).collect()}
