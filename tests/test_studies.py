@@ -1,6 +1,7 @@
 """The studies against plain counting, exhaustive search and redrawing of single trips."""
 
 import math
+import re
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripaudit.operators import breaks, drilldown, fares
+from tripaudit.operators import breaks, drilldown, fares, quality
 from tripaudit.operators.trends import period_trips
 from tripaudit.params import ZONE_IDS
 from tripaudit.plans import jobs, studies, trends
@@ -71,6 +72,18 @@ def test_figures_without_dirty_records(spark, data_dir, folder):
         assert found[name] == pytest.approx(tuple(map(float, expected)))
 
 
+def test_figures_deal_records_out_before_comparing_them(spark, sf001, monkeypatch, capsys):
+    before = sorted(studies.audit_sensitivity(spark, sf001).collect())
+    monkeypatch.setattr(quality, "RECORDS_A_TASK", 50)
+    figures = studies.audit_sensitivity(spark, sf001)
+    figures.explain()
+    plan = capsys.readouterr().out.split("FileScan")[:-1]  # what stands above each table
+    dealt = [re.findall(r"HashAggregate|hashpartitioning.* (\d+)\), REPARTITION_BY_NUM", part)[-1] for part in plan]
+    assert len(dealt) == 2 and int(dealt[0]) >= 20  # the yellow records of the year are over 1000
+    for a, b in zip(before, sorted(figures.collect()), strict=True):
+        assert a.left_out == b.left_out and tuple(a)[1:] == pytest.approx(tuple(b)[1:])
+
+
 def test_figures_of_no_records(spark, scratch):
     rows = studies.audit_sensitivity(spark, scratch).collect()
     assert sorted(tuple(r) for r in rows) == [(n, 0, 0, None, None, None, None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,22 @@ NEEDS_IMPUTATION = "needs_imputation"
 NOT_RELEASED = "not_released"
 HISTORICAL_MISSING = "historical_missing"
 
+# Records that one task compares; with both steps of the count they take some 150 MB.
+RECORDS_A_TASK = 250_000
+
+
+def count_copies(records: DataFrame) -> DataFrame:
+    """Each distinct record once, with its number of ``copies``. NULLs compare equal.
+
+    Hardly any record has a copy, so a task holds nearly all that it counts.
+    Records are therefore dealt out by their values before they are counted, to
+    more tasks the more there are, so a task's memory doesn't grow with the
+    table. Copies of one record meet in one task, which holds it once.
+    """
+    columns = records.columns
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, math.ceil(records.count() / RECORDS_A_TASK))
+    return records.repartition(tasks, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """Trip records in the common shape that occur more than once.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripaudit.operators import bootstrap, breaks, drilldown, fares, sensitivity
 from tripaudit.operators.fraud import clean
+from tripaudit.operators.quality import count_copies
 from tripaudit.operators.trends import period_trips
 from tripaudit.params import DEFAULT
 from tripaudit.plans.common import process, processed_target
@@ -46,8 +47,7 @@ def audit_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     fleets = []
     for fleet in DEFAULT.fleets:
         raw = read_fleet(spark, root, fleet, years=[DEFAULT.target_year])
-        fleets.append(normalize(raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")), fleet,
-                                extra=["copies"]))
+        fleets.append(normalize(count_copies(raw), fleet, extra=["copies"]))
     return sensitivity.audit_sensitivity(process(union_fleets(fleets)), DEFAULT.zone_ids)
 
 
