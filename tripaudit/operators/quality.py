@@ -33,28 +33,22 @@ def count_copies(records: DataFrame) -> DataFrame:
 
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
-    """Trip records in the common shape that occur more than once.
-
-    NULLs compare equal. The partial aggregate collapses copies inside each
-    input split before the shuffle, so a heavily repeated record costs one
-    row per split, not one per copy.
-    """
-    return (trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
+    """Trip records in the common shape that occur more than once. NULLs compare equal."""
+    return count_copies(trips.select(*TRIP_COLUMNS)).where(F.col("copies") > 1)
 
 
 def file_quality_profile(raw: DataFrame, fleet: str) -> DataFrame:
     """Per landed file: rows, distinct rows, stray timestamps, NULLs, negatives.
 
-    One shuffle groups identical records (over every landed column), the
-    second only the per-record-group counts by file.
+    One shuffle brings identical records (over every landed column) together,
+    the second only the counts of these by file.
     """
     by_target = {v: k for k, v in COLUMN_MAPS[fleet].items()}
     pickup, dropoff = F.col(by_target["pickup_time"]), F.col(by_target["dropoff_time"])
     cols = [c for c in raw.columns if not c.startswith("_")]
-    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    groups = count_copies(raw.select(*cols))
     month = month_of_file(F.col("source_file"))
-    n = F.col("_n")
+    n = F.col("copies")
 
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
